@@ -10,6 +10,7 @@ from churnlens.functions.dates import (
     nan_to_null,
     round_half_even,
 )
+from churnlens.functions.numbers import exact_avg, exact_sum
 from churnlens.functions.text import (
     NULL_TOKENS,
     null_token_to_null,
@@ -24,6 +25,8 @@ __all__ = [
     "as_of_literal",
     "days_between",
     "epoch_micros",
+    "exact_avg",
+    "exact_sum",
     "floor_div",
     "micros_between",
     "month_end",

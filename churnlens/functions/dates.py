@@ -16,12 +16,16 @@ MICROS_PER_DAY = 86_400_000_000
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def as_of_literal(as_of: _dt.date | _dt.datetime | str) -> Column:
+def as_of_literal(as_of: _dt.date | _dt.datetime | str | Column) -> Column:
     """An evaluation date as a ``timestamp_ntz`` literal at midnight.
 
     Taking the date as a literal lets Catalyst fold every comparison with it
-    into constants, so the date costs nothing per row.
+    into constants, so the date costs nothing per row. A ``Column`` of dates
+    (one evaluation date per row, as when many saved selections are evaluated
+    in one job) is cast to midnight instead.
     """
+    if isinstance(as_of, Column):
+        return F.to_date(as_of).cast("timestamp_ntz")
     if isinstance(as_of, _dt.datetime):
         as_of = as_of.date()
     if isinstance(as_of, str):

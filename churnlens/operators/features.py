@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions import nan_to_null
+from churnlens.functions import exact_avg, nan_to_null
 
 FEATURES = ("min_days_to_expiry", "max_tenure_months", "avg_unit_price", "total_devices")
 
@@ -21,7 +21,7 @@ def feature_aggregates() -> list:
     return [
         F.min("days_to_expiry").cast("double").alias("min_days_to_expiry"),
         F.max("tenure_months").cast("double").alias("max_tenure_months"),
-        F.avg(nan_to_null(F.col("unit_price"))).alias("avg_unit_price"),
+        exact_avg(nan_to_null(F.col("unit_price"))).alias("avg_unit_price"),
         F.coalesce(F.sum("devices"), F.lit(0)).cast("double").alias("total_devices"),
     ]
 

@@ -16,7 +16,16 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions import as_of_literal, days_between, epoch_micros, month_end, nan_to_null, round_half_even
+from churnlens.functions import (
+    as_of_literal,
+    days_between,
+    epoch_micros,
+    exact_avg,
+    exact_sum,
+    month_end,
+    nan_to_null,
+    round_half_even,
+)
 from churnlens.rules import DEFAULT_RULES, NO_CURRENT_PRODUCTS, Rules
 
 def _has_customer():
@@ -51,7 +60,7 @@ def customer_profile(cohort: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             first.alias("first"),
-            F.coalesce(F.sum("contract_value"), F.lit(0.0)).alias("total_value"),
+            F.coalesce(exact_sum(F.col("contract_value")), F.lit(0.0)).alias("total_value"),
             F.min("start_ts").alias("first_start"),
             F.max("end_ts").alias("last_end"),
         )
@@ -131,7 +140,7 @@ def subscription_kpis(cohort: DataFrame) -> DataFrame:
 def current_revenue(cohort: DataFrame) -> DataFrame:
     """One row: full contract value of current contracts, 0.0 when there is none."""
     value = F.when(F.col("is_current"), F.col("contract_value"))
-    return cohort.agg(F.coalesce(F.sum(value), F.lit(0.0)).alias("current_revenue"))
+    return cohort.agg(F.coalesce(exact_sum(value), F.lit(0.0)).alias("current_revenue"))
 
 
 def average_tenure(cohort: DataFrame, as_of: _dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -178,9 +187,9 @@ def monthly_revenue(cohort: DataFrame) -> DataFrame:
         cohort.where(F.col("start_ts").isNotNull())
         .groupBy(month_end(F.col("start_ts")).alias("month_end"))
         .agg(
-            F.coalesce(F.sum("contract_value"), F.lit(0.0)).alias("revenue"),
+            F.coalesce(exact_sum(F.col("contract_value")), F.lit(0.0)).alias("revenue"),
             F.count_distinct("customer_id").alias("customers"),
-            F.avg(nan_to_null(F.col("unit_price"))).alias("mean_unit_price"),
+            exact_avg(nan_to_null(F.col("unit_price"))).alias("mean_unit_price"),
         )
     )
     calendar = monthly.agg(F.min("month_end").alias("first"), F.max("month_end").alias("last")).select(
@@ -229,7 +238,7 @@ def overview_kpis(cohort: DataFrame, as_of: _dt.date, rules: Rules = DEFAULT_RUL
         F.count_if("is_current").alias("current"),
         F.count_if("is_expiring").alias("expiring"),
         F.count_if("is_ended").alias("ended"),
-        F.coalesce(F.sum(F.when(F.col("is_current"), F.col("contract_value"))), F.lit(0.0)).alias("current_revenue"),
+        F.coalesce(exact_sum(F.when(F.col("is_current"), F.col("contract_value"))), F.lit(0.0)).alias("current_revenue"),
     )
     per_customer = (
         cohort.where(_has_customer())

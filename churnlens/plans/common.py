@@ -64,24 +64,26 @@ def _floor_days(micros: str) -> str:
 
 
 # Reference form of the lifecycle, billing and risk columns, as CTEs named
-# s0, s1, lc and risk over the table ``subscriptions``. Later SQL selects from
+# s0, s1, s2, lc and risk over a contract source. Later SQL selects from
 # ``lc`` (lifecycle and billing) or ``risk`` (adds risk_level and risk_rank).
-LIFECYCLE_CTES = f"""
+def lifecycle_ctes(as_of_sql: str = "TIMESTAMP '$as_of'", source: str = "subscriptions") -> str:
+    """Reference lifecycle CTEs evaluated at ``as_of_sql`` over ``source``."""
+    return f"""
 s0 AS (
   SELECT *,
-    datediff('microsecond', TIMESTAMP '$as_of', end_ts) AS us_end,
-    datediff('microsecond', start_ts, TIMESTAMP '$as_of') AS us_start,
+    datediff('microsecond', {as_of_sql}, end_ts) AS us_end,
+    datediff('microsecond', start_ts, {as_of_sql}) AS us_start,
     datediff('microsecond', start_ts, end_ts) AS us_term,
     CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END AS price
-  FROM subscriptions),
+  FROM {source}),
 s1 AS (
   SELECT *,
     {_floor_days('us_end')} AS days_to_expiry,
     {_floor_days('-us_end')} AS days_past_expiry,
     {_floor_days('us_start')} AS tenure_days,
     {_floor_days('us_term')} AS term_days,
-    coalesce(start_ts <= TIMESTAMP '$as_of' AND TIMESTAMP '$as_of' <= end_ts, false) AS is_current,
-    coalesce(TIMESTAMP '$as_of' > end_ts, false) AS is_ended
+    coalesce(start_ts <= {as_of_sql} AND {as_of_sql} <= end_ts, false) AS is_current,
+    coalesce({as_of_sql} > end_ts, false) AS is_ended
   FROM s0),
 s2 AS (
   SELECT *,
@@ -107,3 +109,7 @@ risk AS (
     CAST(CASE WHEN status IN ('lapsed', 'inactive') THEN 1 WHEN days_to_expiry <= 7 THEN 1
          WHEN tenure_months <= 2 THEN 2 ELSE 3 END AS INTEGER) AS risk_rank
   FROM lc)"""
+
+
+# The lifecycle CTEs over the contract table at the template date ``$as_of``.
+LIFECYCLE_CTES = lifecycle_ctes()

@@ -73,11 +73,16 @@ def model_data(
     test_share: float = 0.3,
     rules: Rules = DEFAULT_RULES,
 ) -> ModelData:
-    """Customer inputs (checkpointed), the exact split and the training scaler constants."""
+    """Customer inputs and the exact split (both checkpointed) and the training scaler constants.
+
+    Everything downstream (scaler, fit iterations, scoring, evaluation)
+    reads the two materialized customer-level tables, never the contracts.
+    """
     customers = cut_lineage(customer_inputs(spark, tables_dir, as_of, rules))
     population = feat.complete(customers)
     split = model.stratified_split(population.select("customer_id", "churn"), test_share, seed)
-    with_split = population.join(split.select("customer_id", "in_test"), "customer_id")
+    with_split = cut_lineage(population.join(split.select("customer_id", "in_test"), "customer_id"))
+    split = with_split.select("customer_id", "churn", "in_test")
     stats = model.scaler_statistics(with_split.where(~F.col("in_test")))
     standardized = model.standardize(with_split, stats)
     return ModelData(customers, split, stats, standardized)

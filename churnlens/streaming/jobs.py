@@ -17,11 +17,9 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from churnlens.functions import month_end, nan_to_null
 from churnlens.functions.numbers import MONEY_DECIMAL
@@ -123,25 +121,11 @@ def read_monthly_revenue(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-_RANK_STATE = "rank int"
-_TRANSITIONS = "customer_id long, old_rank int, new_rank int"
-
-
-def _partial_min_rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per-partition worst rank per customer, so the state step sees few rows per customer."""
+def _distinct_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop repeated (customer, threshold) pairs within each task before the shuffle."""
     for pdf in batches:
         if len(pdf):
-            yield pdf.groupby("customer_id", as_index=False)["risk_rank"].min()
-
-
-def _worsen(key, pdfs, state):
-    """Keep a customer's worst rank; emit (old, new) only when it changes."""
-    new = min(int(p["risk_rank"].min()) for p in pdfs)
-    old = state.get[0] if state.exists else None
-    if old is None or new < old:
-        state.update((new,))
-        yield pd.DataFrame({"customer_id": [key[0]], "old_rank": [old], "new_rank": [new]}).astype(
-            {"old_rank": "Int32", "new_rank": "int32"})
+            yield pdf.drop_duplicates()
 
 
 def risk_kpis_stream(
@@ -150,45 +134,44 @@ def risk_kpis_stream(
 ) -> StreamingQuery:
     """Customer risk counts on a fixed ``as_of``, kept current as contract rows arrive.
 
-    The state is one worst rank per customer, spread over the state store's
-    partitions. Rows are first reduced to one per customer and task, so a
-    customer with a large share of the rows adds one row per task to its
-    group. Only customers whose level worsens emit a transition, and each
-    batch folds its transitions into the one-row KPI table, skipping a batch
-    id it has already applied.
+    A customer's worst rank only falls as rows arrive, so "customers whose
+    worst rank is at most t" (t = 1, 2, 3) only grows. Each row with rank r
+    marks its customer for every t >= r; a streaming de-duplication on
+    (customer, t), whose state is the per-customer worst rank in another
+    form, emits each mark once, the first time it is reached. Each batch adds
+    its new marks per t to a tiny log (one folder per batch id, overwritten
+    on replay) and republishes the KPI row from the log: high = marks at
+    t = 1, medium = t = 2 minus t = 1, low = t = 3 minus t = 2.
+    Rows are first de-duplicated inside each task, so a customer with a
+    large share of the rows sends few rows to the shuffle.
     """
     rows = read_landing(spark, source, SUBSCRIPTIONS_SCHEMA, max_files_per_trigger)
-    ranks = rows.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", risk_columns(as_of, rules)["risk_rank"].alias("risk_rank"))
-    partial = ranks.mapInPandas(_partial_min_rank, "customer_id long, risk_rank int")
-    transitions = partial.groupBy("customer_id").applyInPandasWithState(
-        _worsen, _TRANSITIONS, _RANK_STATE, "update", GroupStateTimeout.NoTimeout)
+    rank = risk_columns(as_of, rules)["risk_rank"]
+    marks = rows.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", F.explode(F.sequence(rank, F.lit(3))).alias("threshold"))
+    firsts = marks.mapInPandas(_distinct_pairs, "customer_id long, threshold int").dropDuplicates(
+        ["customer_id", "threshold"])
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        kpis_path = os.path.join(output, "kpis")
-        current = _read_kpi_row(spark_, kpis_path)
-        if current is not None and current["batch_id"] >= batch_id:
-            return
-        d = batch.agg(
-            F.count_if(F.col("old_rank").isNull()).alias("customers"),
-            *[(F.count_if(F.col("new_rank") == r) - F.count_if(F.col("old_rank") == r)).alias(name)
-              for r, name in ((1, "high"), (2, "medium"), (3, "low"))],
-        ).first()
-        base = current or {"customers": 0, "high": 0, "medium": 0, "low": 0}
-        row = [(batch_id, *(int(base[k]) + int(d[k] or 0) for k in ("customers", "high", "medium", "low")))]
-        spark_.createDataFrame(row, "batch_id long, customers long, high long, medium long, low long") \
-            .coalesce(1).write.mode("overwrite").parquet(kpis_path)
-
-    return _start(transitions, checkpoint, "update", lambda w: w.foreachBatch(fold), available_now, "risk_kpis")
-
-
-def _read_kpi_row(spark: SparkSession, path: str):
-    try:
-        rows = spark.read.parquet(path).collect()
-    except AnalysisException:
-        return None
-    return rows[0].asDict() if rows else None
+        counts = batch.groupBy("threshold").agg(F.count(F.lit(1)).alias("customers"))
+        counts.write.mode("overwrite").parquet(os.path.join(output, "marks", f"batch={batch_id}"))
+        totals = {r.threshold: r.customers for r in _read_marks(spark_, output).collect()}
+        n1, n2, n3 = (int(totals.get(t, 0)) for t in (1, 2, 3))
+        spark_.createDataFrame([(batch_id, n3, n1, n2 - n1, n3 - n2)],
+                               "batch_id long, customers long, high long, medium long, low long") \
+            .coalesce(1).write.mode("overwrite").parquet(os.path.join(output, "kpis"))
+
+    return _start(firsts, checkpoint, "append", lambda w: w.foreachBatch(publish), available_now, "risk_kpis")
+
+
+def _read_marks(spark: SparkSession, output: str) -> DataFrame:
+    marks = os.path.join(output, "marks")
+    return (
+        spark.read.schema("threshold int, customers long, batch int").option("basePath", marks)
+        .parquet(os.path.join(marks, "batch=*"))
+        .groupBy("threshold").agg(F.sum("customers").alias("customers"))
+    )
 
 
 def read_risk_kpis(spark: SparkSession, output: str) -> DataFrame:

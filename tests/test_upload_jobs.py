@@ -160,3 +160,42 @@ def test_corrupt_workbook_fails_naming_file(spark, tmp_path):
     (folder / "roto.xlsx").write_bytes(b"not a zip file")
     with pytest.raises(Exception, match="roto.xlsx"):
         jobs.workbook_upload_ingest(spark, str(folder)).collect()
+
+
+def test_csv_upload_reads_quotes_tokens_and_codes(spark, tmp_path):
+    from churnlens.sources.csv import read_contract_csv
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    # Invented rows for the test: quoted names with commas, doubled quotes and accents; null tokens.
+    (folder / "carga_1.csv").write_text(
+        " Cliente_ID ,codigo_cliente,NOMBRE,producto,precio_unitario,dispositivos,fecha_inicio,FECHA_FIN\n"
+        '7,007,"Peña, ""La"" Ñusta",TV,29.9,3.0,2025-01-02,9999-12-31\n'
+        "NA,null,,N/A,gratis,dos,pendiente,03/04/2025\n",
+        encoding="utf-8",
+    )
+    rows = read_contract_csv(spark, str(folder)).orderBy("customer_id").collect()
+    by_code = {r.customer_code: r for r in rows}
+    a = by_code["007"]
+    assert (a.customer_id, a.customer_name, a.unit_price, a.devices) == (7, 'Peña, "La" Ñusta', 29.9, 3)
+    assert a.end_ts == dt.datetime(9999, 12, 31)
+    b = by_code[None]
+    assert (b.customer_id, b.customer_name, b.product, b.unit_price, b.devices, b.start_ts) == (
+        None, None, None, None, None, None)
+    assert b.end_ts == dt.datetime(2025, 4, 3)
+
+
+def test_csv_missing_column_and_mismatched_header_fail(spark, tmp_path):
+    from churnlens.sources.csv import read_contract_csv
+    short = tmp_path / "short"
+    short.mkdir()
+    (short / "a.csv").write_text("cliente_id,nombre\n1,Ana\n", encoding="utf-8")
+    with pytest.raises(UploadError, match="codigo_cliente"):
+        read_contract_csv(spark, str(short))
+    mixed = tmp_path / "mixed"
+    mixed.mkdir()
+    header = "cliente_id,codigo_cliente,nombre,producto,precio_unitario,dispositivos,fecha_inicio,fecha_fin\n"
+    (mixed / "a.csv").write_text(header + "1,C1,Ana,TV,1,1,2025-01-01,2025-02-01\n", encoding="utf-8")
+    swapped = "codigo_cliente,cliente_id,nombre,producto,precio_unitario,dispositivos,fecha_inicio,fecha_fin\n"
+    (mixed / "b.csv").write_text(swapped + "C2,2,Beto,TV,1,1,2025-01-01,2025-02-01\n", encoding="utf-8")
+    with pytest.raises(Exception, match="(a|b).csv"):
+        read_contract_csv(spark, str(mixed)).collect()

@@ -26,6 +26,7 @@ from churnlens.functions import (
     nan_to_null,
     round_half_even,
 )
+from churnlens.functions.numbers import MONEY_DECIMAL
 from churnlens.rules import DEFAULT_RULES, NO_CURRENT_PRODUCTS, Rules
 
 def _has_customer():
@@ -226,35 +227,46 @@ def subscription_listing(cohort: DataFrame) -> DataFrame:
     return cohort.select(*LISTING_COLUMNS).orderBy(F.col("start_ts").asc_nulls_last(), "row_id")
 
 
-def overview_kpis(cohort: DataFrame, as_of: _dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The overview's one-row KPI block over a cohort.
+def overview_kpis(cohort: DataFrame, as_of, rules: Rules = DEFAULT_RULES, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The overview's KPI block over a cohort, one row (per value of ``keys``).
 
-    Contract-level counts and revenue come from one aggregate over the rows;
-    customer counts and tenure from one aggregate over per-customer rows.
-    Both results are single rows, so the final cross join is of two rows.
+    One scan and two aggregates: rows first collapse per customer (rows with
+    a null customer form one group of their own, which counts toward the
+    contract figures only), then the customer rows collapse into the block.
+    ``keys`` adds grouping columns, such as a saved-selection id, and
+    ``as_of`` may then be a column constant within each key.
     """
-    contracts = cohort.agg(
-        F.count(F.lit(1)).alias("subscriptions"),
-        F.count_if("is_current").alias("current"),
-        F.count_if("is_expiring").alias("expiring"),
-        F.count_if("is_ended").alias("ended"),
-        F.coalesce(exact_sum(F.when(F.col("is_current"), F.col("contract_value"))), F.lit(0.0)).alias("current_revenue"),
-    )
-    per_customer = (
-        cohort.where(_has_customer())
-        .groupBy("customer_id")
-        .agg(F.bool_or("is_current").alias("active"), F.min("start_ts").alias("first_start"))
+    value = F.when(F.col("is_current"), F.col("contract_value")).cast(MONEY_DECIMAL)
+    per_customer = cohort.groupBy(*keys, "customer_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("is_current").alias("n_current"),
+        F.count_if("is_expiring").alias("n_expiring"),
+        F.count_if("is_ended").alias("n_ended"),
+        F.sum(value).alias("value"),
+        F.bool_or("is_current").alias("active"),
+        F.min("start_ts").alias("first_start"),
     )
-    days = days_between(F.col("first_start"), as_of_literal(as_of))
-    customers = per_customer.agg(
-        F.count(F.lit(1)).alias("total_customers"),
-        F.count_if("active").alias("active_customers"),
+    known = F.col("customer_id").isNotNull()
+    days = F.when(known, days_between(F.col("first_start"), as_of_literal(as_of)))
+    block = per_customer.groupBy(*keys).agg(
+        F.count_if(known).alias("total_customers"),
+        F.count_if(known & F.col("active")).alias("active_customers"),
+        F.sum("n").alias("subscriptions"),
+        F.sum("n_current").alias("current"),
+        F.sum("n_expiring").alias("expiring"),
+        F.sum("n_ended").alias("ended"),
+        F.coalesce(F.sum("value").cast("double"), F.lit(0.0)).alias("current_revenue"),
         F.coalesce(
             round_half_even(F.sum(days) / F.count(days) / F.lit(float(rules.days_per_month)), 1), F.lit(0.0)
         ).alias("average_tenure"),
     )
-    return customers.crossJoin(contracts).select(
-        "total_customers", "active_customers",
+    if not keys:
+        # A global aggregate over no rows still yields one row, but its sums are null.
+        block = block.na.fill(0, ["subscriptions", "current", "expiring", "ended"])
+    return block.select(
+        *keys, "total_customers", "active_customers",
         (F.col("total_customers") - F.col("active_customers")).alias("inactive_customers"),
-        "subscriptions", "current", "expiring", "ended", "current_revenue", "average_tenure",
+        F.col("subscriptions").cast("bigint").alias("subscriptions"), F.col("current").cast("bigint").alias("current"),
+        F.col("expiring").cast("bigint").alias("expiring"), F.col("ended").cast("bigint").alias("ended"),
+        "current_revenue", "average_tenure",
     )

@@ -13,7 +13,6 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnlens.operators import filters, overview
 from churnlens.plans.common import DEFAULT_AS_OF, DEFAULT_YEAR, LIFECYCLE_CTES, lifecycle_contracts

@@ -13,10 +13,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.functions import as_of_literal, days_between, exact_sum, month_end, round_half_even
+from churnlens.functions import exact_sum, month_end
 from churnlens.operators import timeline
 from churnlens.operators.lifecycle import validity_flags, with_billing
 from churnlens.operators.model import bounded_broadcast
+from churnlens.operators.overview import overview_kpis
 from churnlens.operators.risk import level_of_rank, with_risk
 from churnlens.plans.common import DEFAULT_AS_OF, LIFECYCLE_CTES, contracts, lifecycle_ctes
 from churnlens.rules import DEFAULT_RULES, Rules
@@ -142,8 +143,8 @@ def overview_kpis_per_request(spark: SparkSession, tables_dir: str, rules: Rules
     Contracts meet the selections of their start year by an equality join on
     the year against the size-checked, broadcast selections; month, validity
     (at each selection's own date) and customer filters are join conditions.
-    Two aggregates per selection follow, one over contracts and one over
-    (selection, customer) rows; empty selections get zeros.
+    The KPI block then aggregates per (selection, customer) and per
+    selection, as for a single overview; empty selections get zeros.
     """
     req = read_requests(spark, tables_dir)
     picks = bounded_broadcast(req.select(
@@ -166,41 +167,15 @@ def overview_kpis_per_request(spark: SparkSession, tables_dir: str, rules: Rules
         .otherwise(F.lit(True))
     )
     cohort = rows.join(picks, cond).withColumns(flags).where(chosen)
-    contract_kpis = cohort.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("subscriptions"),
-        F.count_if("is_current").alias("current"),
-        F.count_if("is_expiring").alias("expiring"),
-        F.count_if("is_ended").alias("ended"),
-        exact_sum(F.when(F.col("is_current"), F.col("contract_value"))).alias("current_revenue"),
-    )
-    per_customer = (
-        cohort.where(F.col("customer_id").isNotNull())
-        .groupBy("request_id", "req_as_of", "customer_id")
-        .agg(F.bool_or("is_current").alias("active"), F.min("start_ts").alias("first_start"))
-    )
-    days = days_between(F.col("first_start"), as_of_literal(F.col("req_as_of")))
-    customer_kpis = per_customer.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("total_customers"),
-        F.count_if("active").alias("active_customers"),
-        round_half_even(F.sum(days) / F.count(days) / F.lit(float(rules.days_per_month)), 1).alias("average_tenure"),
-    )
+    block = overview_kpis(cohort, F.col("req_as_of"), rules, keys=("request_id", "req_as_of"))
     zero = F.lit(0).cast("bigint")
-    return (
-        req.select("request_id")
-        .join(customer_kpis, "request_id", "left")
-        .join(contract_kpis, "request_id", "left")
-        .select(
-            "request_id",
-            F.coalesce("total_customers", zero).alias("total_customers"),
-            F.coalesce("active_customers", zero).alias("active_customers"),
-            (F.coalesce("total_customers", zero) - F.coalesce("active_customers", zero)).alias("inactive_customers"),
-            F.coalesce("subscriptions", zero).alias("subscriptions"),
-            F.coalesce("current", zero).alias("current"),
-            F.coalesce("expiring", zero).alias("expiring"),
-            F.coalesce("ended", zero).alias("ended"),
-            F.coalesce("current_revenue", F.lit(0.0)).alias("current_revenue"),
-            F.coalesce("average_tenure", F.lit(0.0)).alias("average_tenure"),
-        )
+    counts = ("total_customers", "active_customers", "inactive_customers", "subscriptions", "current", "expiring",
+              "ended")
+    return req.select("request_id").join(block.drop("req_as_of"), "request_id", "left").select(
+        "request_id",
+        *[F.coalesce(c, zero).alias(c) for c in counts],
+        F.coalesce("current_revenue", F.lit(0.0)).alias("current_revenue"),
+        F.coalesce("average_tenure", F.lit(0.0)).alias("average_tenure"),
     )
 
 

@@ -8,7 +8,6 @@ import zipfile
 from xml.sax.saxutils import escape
 
 import pytest
-from pyspark.sql import functions as F
 
 from churnlens.plans import uploads as jobs
 from churnlens.plans.common import render_sql

@@ -18,6 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnlens.operators.broadcast import bounded_broadcast
 from churnlens.operators.features import FEATURES
 from churnlens.rules import DEFAULT_RULES, Rules
 
@@ -27,8 +28,6 @@ SPLIT_PREFIX_CHARS = 4
 # Score buckets for the exact AUC; per-bucket totals form a table of at most
 # this many rows per model.
 AUC_BUCKETS = 1 << 20
-# Largest number of model rows that scoring broadcasts to every task.
-MAX_BROADCAST_MODELS = 10_000
 
 
 class ChurnModelError(ValueError):
@@ -175,16 +174,6 @@ def frozen_models(models: DataFrame) -> DataFrame:
     return models.groupBy("model_id").agg(*aggs)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_MODELS) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    Above the bound the frame is returned as is and Spark plans a shuffled
-    join instead, so an unexpectedly large side never floods the executors.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def log_odds(prefix_features: str = "") -> Column:
     """intercept + sum of coef * (value - mean) / scale over the four features."""
     total = F.col("intercept")

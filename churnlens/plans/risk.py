@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import filters, risk, timeline
-from churnlens.operators.model import bounded_broadcast
+from churnlens.operators.broadcast import bounded_broadcast
 from churnlens.plans.common import DEFAULT_AS_OF, LIFECYCLE_CTES, contracts, lifecycle_ctes, risked_contracts
 from churnlens.rules import DEFAULT_RULES, Rules
 from churnlens.sources.tables import read_requests

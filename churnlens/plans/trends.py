@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnlens.functions import exact_sum, month_end
 from churnlens.operators import timeline
 from churnlens.operators.lifecycle import validity_flags, with_billing
-from churnlens.operators.model import bounded_broadcast
+from churnlens.operators.broadcast import bounded_broadcast
 from churnlens.operators.overview import overview_kpis
 from churnlens.operators.risk import level_of_rank, with_risk
 from churnlens.plans.common import DEFAULT_AS_OF, LIFECYCLE_CTES, contracts, lifecycle_ctes

@@ -8,6 +8,7 @@ import zipfile
 from xml.sax.saxutils import escape
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.plans import uploads as jobs
 from churnlens.plans.common import render_sql
@@ -198,3 +199,12 @@ def test_csv_missing_column_and_mismatched_header_fail(spark, tmp_path):
     (mixed / "b.csv").write_text(swapped + "C2,2,Beto,TV,1,1,2025-01-01,2025-02-01\n", encoding="utf-8")
     with pytest.raises(Exception, match="(a|b).csv"):
         read_contract_csv(spark, str(mixed)).collect()
+
+
+def test_english_columns_and_preview(spark):
+    from churnlens.sources.uploads import english_columns, preview
+    df = english_columns(_messy_lines(spark))
+    assert df.columns[:3] == ["customer_id", "customer_code", "customer_name"]
+    assert df.collect()[0].customer_id == "12.0"
+    first = preview(df.withColumn("line_id", F.monotonically_increasing_id()), 2).collect()
+    assert len(first) == 2

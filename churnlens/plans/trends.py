@@ -259,3 +259,68 @@ def approx_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
         .orderBy(F.desc("approx_contracts"), "product")
         .limit(k)
     )
+
+
+def monthly_risk_snapshots(spark: SparkSession, tables_dir: str, first_month: str = "2019-01",
+                           last_month: str = "2026-12", rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Customers at each worst risk level at every month end of the range, from one pass.
+
+    The risk twin of ``monthly_status_snapshots``: each customer becomes two
+    day windows (not high; low), counted at the month ends by the timeline.
+    """
+    dates = month_ends(spark, first_month, last_month)
+    return timeline.customer_risk_counts_at(contracts(spark, tables_dir), dates, rules).select(
+        "as_of", "customers", "high", "medium", "low"
+    )
+
+
+MONTHLY_RISK_SNAPSHOTS_SQL = f"""WITH {lifecycle_ctes(
+    "m_as_of",
+    "(SELECT s.*, m.as_of AS snapshot, CAST(m.as_of AS TIMESTAMP) AS m_as_of FROM subscriptions s CROSS JOIN "
+    "(SELECT last_day(unnest(generate_series(DATE '$first_month-01', DATE '$last_month-01', INTERVAL 1 MONTH))) "
+    "AS as_of) m)",
+)},
+c AS (SELECT snapshot, customer_id, min(risk_rank) AS r FROM risk WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+months AS (SELECT DISTINCT snapshot FROM s0)
+SELECT months.snapshot AS as_of, CAST(count(c.customer_id) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE c.r = 1) AS BIGINT) AS high,
+       CAST(count(*) FILTER (WHERE c.r = 2) AS BIGINT) AS medium,
+       CAST(count(*) FILTER (WHERE c.r = 3) AS BIGINT) AS low
+FROM months LEFT JOIN c USING (snapshot) GROUP BY 1"""
+
+
+def revenue_at_risk(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
+                    rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Full value of current contracts per customer worst-risk level: the revenue retention defends.
+
+    Contracts of customers without an id have no customer risk and are left
+    out. One scan: each customer's current value and worst rank come from the
+    same per-customer aggregate, then collapse per level.
+    """
+    rows = with_billing(with_risk(contracts(spark, tables_dir), as_of, rules), rules)
+    per_customer = (
+        rows.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.min("risk_rank").alias("rank"),
+            F.sum(F.when(F.col("is_current"), F.col("contract_value")).cast("decimal(38,9)")).alias("value"),
+            F.count_if("is_current").alias("current"),
+        )
+    )
+    return per_customer.groupBy(level_of_rank(F.col("rank")).alias("risk_level")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("current").cast("bigint").alias("current_contracts"),
+        F.coalesce(F.sum("value").cast("double"), F.lit(0.0)).alias("current_value"),
+    )
+
+
+REVENUE_AT_RISK_SQL = f"""WITH {LIFECYCLE_CTES},
+c AS (
+  SELECT customer_id, min(risk_rank) AS r,
+         sum(CAST(contract_value AS DECIMAL(38,9))) FILTER (WHERE is_current) AS v,
+         count(*) FILTER (WHERE is_current) AS n
+  FROM risk WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT CASE r WHEN 1 THEN 'high' WHEN 2 THEN 'medium' ELSE 'low' END AS risk_level,
+       CAST(count(*) AS BIGINT) AS customers, CAST(sum(n) AS BIGINT) AS current_contracts,
+       coalesce(sum(v)::DOUBLE, 0.0) AS current_value
+FROM c GROUP BY 1"""

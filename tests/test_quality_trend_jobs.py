@@ -19,6 +19,8 @@ CASES = [
     (trends.start_cohort_churn, trends.START_COHORT_CHURN_SQL),
     (trends.monthly_status_snapshots, trends.MONTHLY_STATUS_SNAPSHOTS_SQL),
     (trends.overview_kpis_per_request, trends.OVERVIEW_KPIS_PER_REQUEST_SQL),
+    (trends.monthly_risk_snapshots, trends.MONTHLY_RISK_SNAPSHOTS_SQL),
+    (trends.revenue_at_risk, trends.REVENUE_AT_RISK_SQL),
 ]
 
 

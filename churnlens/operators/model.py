@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -132,20 +133,25 @@ def fit_logistic(train: DataFrame, label: str = "churn", c: float = 1.0, max_ite
     minimises the mean loss plus regParam/2 |w|^2, so regParam = 1 / (C * n)
     gives the same minimiser; features are already standardized, so MLlib's
     own standardization is off. The fit runs distributed (L-BFGS with
-    tree-aggregated gradients); the training size is counted first.
+    tree-aggregated gradients) over training rows persisted for the fit; the
+    pass that counts them per class also fills that cache.
     """
-    counts = {int(r[label]): int(r["n"]) for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len([k for k, v in counts.items() if v > 0]) < 2:
-        raise ChurnModelError(f"training data holds a single class: {counts}")
-    n_train = sum(counts.values())
     assembled = VectorAssembler(inputCols=[f"z_{n}" for n in FEATURES], outputCol="features_vec").transform(
         train.select(*[f"z_{n}" for n in FEATURES], F.col(label).cast("double").alias("label"))
-    )
-    lr = LogisticRegression(
-        featuresCol="features_vec", labelCol="label", family="binomial", maxIter=max_iter, tol=tol,
-        regParam=1.0 / (c * n_train), elasticNetParam=0.0, standardization=False, fitIntercept=True,
-    )
-    fitted = lr.fit(assembled)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {int(r["label"]): int(r["n"])
+                  for r in assembled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if len([k for k, v in counts.items() if v > 0]) < 2:
+            raise ChurnModelError(f"training data holds a single class: {counts}")
+        n_train = sum(counts.values())
+        lr = LogisticRegression(
+            featuresCol="features_vec", labelCol="label", family="binomial", maxIter=max_iter, tol=tol,
+            regParam=1.0 / (c * n_train), elasticNetParam=0.0, standardization=False, fitIntercept=True,
+        )
+        fitted = lr.fit(assembled)
+    finally:
+        assembled.unpersist()
     return float(fitted.intercept), [float(w) for w in fitted.coefficients]
 
 

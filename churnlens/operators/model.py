@@ -244,7 +244,7 @@ def explain(features: DataFrame, models: DataFrame, basis: str = "raw") -> DataF
 
     ``basis="raw"`` multiplies raw feature values by the coefficients, which
     were fitted on standardized values, so contributions do not add up to the
-    log-odds (kept for continuity with the dashboard); ``"scaled"`` uses
+    log-odds (kept because existing reports show raw contributions); ``"scaled"`` uses
     z-scores, which do. The four entries of a customer are sorted inside its
     own row (no shuffle) and exploded with their rank.
     """

@@ -1,7 +1,7 @@
 """Business thresholds of the lifecycle, risk and banding rules.
 
 All operators take a ``Rules`` value, so a team can tune a threshold in one
-place; the defaults are the dashboard's own rules.
+place; the defaults are the standard rules of the churn reports.
 """
 
 from __future__ import annotations

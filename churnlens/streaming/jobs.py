@@ -70,6 +70,13 @@ def read_status_counts(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema("status string, contracts bigint").parquet(output)
 
 
+def _distinct_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop repeated rows within each task, so a hot key sends few rows to the de-duplication shuffle."""
+    for pdf in batches:
+        if len(pdf):
+            yield pdf.drop_duplicates()
+
+
 def monthly_revenue_streams(
     spark: SparkSession, source: str, output: str, checkpoint: str, rules: Rules = DEFAULT_RULES,
     max_files_per_trigger: int | None = None, available_now: bool = True,
@@ -79,7 +86,8 @@ def monthly_revenue_streams(
     Sums (exact decimal revenue and price totals, price counts) are a
     streaming aggregate keyed by month, republished whole after each batch.
     Distinct starting customers are exact: a streaming de-duplication on
-    (month, customer) emits each pair once, the first time it is seen, and
+    (month, customer) emits each pair once, the first time it is seen
+    (pairs are first de-duplicated inside each task), and
     each batch appends its new pairs per month under its own batch id (a
     replayed batch overwrites its own folder). A late row updates its own
     month, however old.
@@ -96,7 +104,11 @@ def monthly_revenue_streams(
     q_sums = _start(sums, os.path.join(checkpoint, "sums"), "complete",
                     lambda w: w.foreachBatch(_overwrite(os.path.join(output, "sums"))), available_now,
                     "monthly_revenue_sums")
-    pairs = rows.where(F.col("customer_id").isNotNull()).select("month_end", "customer_id").dropDuplicates()
+    pairs = (
+        rows.where(F.col("customer_id").isNotNull()).select("month_end", "customer_id")
+        .mapInPandas(_distinct_pairs, "month_end date, customer_id long")
+        .dropDuplicates()
+    )
 
     def append_new_customers(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("month_end").agg(F.count(F.lit(1)).alias("new_customers"))
@@ -121,13 +133,6 @@ def read_monthly_revenue(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _distinct_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop repeated (customer, threshold) pairs within each task before the shuffle."""
-    for pdf in batches:
-        if len(pdf):
-            yield pdf.drop_duplicates()
-
-
 def risk_kpis_stream(
     spark: SparkSession, source: str, output: str, checkpoint: str, as_of: _dt.date,
     rules: Rules = DEFAULT_RULES, max_files_per_trigger: int | None = None, available_now: bool = True,

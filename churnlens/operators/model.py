@@ -217,7 +217,8 @@ def grouped_auc(scored: DataFrame, group: str, label: str = "churn", score_col:
     (group, score) histogram; the negatives below each score are a prefix sum,
     computed in two levels so that no task sorts a whole group: fixed-width
     score buckets give a small per-bucket table whose prefix sums are offsets,
-    and a window inside each (group, bucket) adds the rest.
+    and a window inside each (group, bucket) adds the rest. A group holding
+    one class only has no pairs and gets a null AUC.
     """
     hist = (
         scored.where(F.col(score_col).isNotNull())
@@ -234,7 +235,7 @@ def grouped_auc(scored: DataFrame, group: str, label: str = "churn", score_col:
     )
     credit = F.col("pos") * (F.col("offset") + F.col("local_below") + F.col("neg") * F.lit(0.5))
     return ranked.groupBy(group).agg(
-        (F.sum(credit) / (F.sum("pos").cast("double") * F.sum("neg").cast("double"))).alias("auc"),
+        F.try_divide(F.sum(credit), F.sum("pos").cast("double") * F.sum("neg").cast("double")).alias("auc"),
         (F.sum("pos") + F.sum("neg")).alias("test_customers"),
     )
 

@@ -164,7 +164,7 @@ def overview_kpis_per_request(spark: SparkSession, tables_dir: str, rules: Rules
         F.when(F.col("req_validity") == "current", flags["is_current"])
         .when(F.col("req_validity") == "expiring", flags["is_expiring"])
         .when(F.col("req_validity") == "not_current", flags["is_ended"])
-        .otherwise(F.lit(True))
+        .otherwise(F.col("req_validity").isNull())
     )
     cohort = rows.join(picks, cond).withColumns(flags).where(chosen)
     block = overview_kpis(cohort, F.col("req_as_of"), rules, keys=("request_id", "req_as_of"))

@@ -97,3 +97,19 @@ def test_scaled_explanations_add_up_to_log_odds(spark, small_dir):
     logit = F.log(F.col("probability") / (1 - F.col("probability")))
     bad = scored.where(F.abs(logit - (F.col("s") + F.col("intercept"))) > 1e-6)
     assert bad.count() == 0
+
+
+def test_auc_of_a_single_class_group_is_null(spark):
+    from churnlens.operators.model import grouped_auc
+    scored = spark.createDataFrame([("a", 0.2, 1), ("a", 0.7, 0), ("a", 0.9, 1), ("b", 0.4, 1)],
+                                   "model_id string, probability double, churn int")
+    got = {r.model_id: r.auc for r in grouped_auc(scored, "model_id").collect()}
+    assert got == {"a": 0.5, "b": None}
+
+
+def test_auc_counts_ties_as_half(spark):
+    from churnlens.operators.model import grouped_auc
+    rows = [("m", 0.5, 1), ("m", 0.5, 0), ("m", 0.9, 1), ("m", 0.1, 0)]
+    scored = spark.createDataFrame(rows, "model_id string, probability double, churn int")
+    # pairs (pos, neg): (0.5,0.5)=0.5, (0.5,0.1)=1, (0.9,0.5)=1, (0.9,0.1)=1 -> 3.5 / 4
+    assert grouped_auc(scored, "model_id").first().auc == 0.875

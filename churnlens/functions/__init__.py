@@ -9,6 +9,7 @@ from churnlens.functions.dates import (
     month_end,
     nan_to_null,
     round_half_even,
+    time_of_day,
 )
 from churnlens.functions.numbers import exact_avg, exact_sum
 from churnlens.functions.text import (
@@ -37,4 +38,5 @@ __all__ = [
     "parse_timestamp",
     "parse_timestamp_with_formats",
     "round_half_even",
+    "time_of_day",
 ]

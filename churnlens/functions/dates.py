@@ -49,13 +49,22 @@ def floor_div(x: Column, divisor: int) -> Column:
     return ((x - F.pmod(x, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
 
 
+def time_of_day(ts: Column) -> Column:
+    """Time elapsed since midnight of ``ts``'s own day, as a day-time interval."""
+    return ts - F.to_date(ts).cast("timestamp_ntz")
+
+
 def days_between(a: Column, b: Column) -> Column:
     """Whole days from ``a`` to ``b``, rounded down; time of day counts.
 
     Yesterday at noon to today at midnight is 0 days, and today at midnight
-    to yesterday at noon is -1. Null when either side is null.
+    to yesterday at noon is -1. Null when either side is null. Computed as
+    the calendar-day difference, less one when ``b``'s time of day is earlier
+    than ``a``'s: exact for any span, free of time zones, and cheaper than
+    dividing a microsecond difference.
     """
-    return floor_div(micros_between(a, b), MICROS_PER_DAY)
+    calendar_days = F.datediff(F.to_date(b), F.to_date(a))
+    return (calendar_days - F.when(time_of_day(b) < time_of_day(a), 1).otherwise(0)).cast("bigint")
 
 
 def epoch_micros(ts: Column) -> Column:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from churnlens.functions import (
     as_of_literal,
     days_between,
-    epoch_micros,
     exact_avg,
     exact_sum,
     month_end,
@@ -105,17 +104,18 @@ def latest_subscription(cohort: DataFrame) -> DataFrame:
     """Per customer, each field's first non-null value taking ends newest first, then row id.
 
     Every field is chosen on its own, so one row can mix contracts. The order
-    key is a struct (missing end last, later end first, smaller row id first)
-    and ``min_by`` skips rows where the field is null because their key is null.
+    key is a struct ranking a present end above a missing one, a later end
+    above an earlier one and a smaller row id above a larger one; ``max_by``
+    skips rows where the field is null because their key is null.
     """
     order = F.struct(
-        F.col("end_ts").isNull().alias("no_end"),
-        (-epoch_micros(F.col("end_ts"))).alias("newest"),
-        F.col("row_id").alias("row_id"),
+        F.col("end_ts").isNotNull().alias("has_end"),
+        F.col("end_ts").alias("end_ts"),
+        (-F.col("row_id")).alias("earlier_row"),
     )
     values = {name: F.col(name) for name in _LATEST_FIELDS}
     values["unit_price"] = nan_to_null(F.col("unit_price"))
-    aggs = [F.min_by(v, F.when(v.isNotNull(), order)).alias(name) for name, v in values.items()]
+    aggs = [F.max_by(v, F.when(v.isNotNull(), order)).alias(name) for name, v in values.items()]
     return cohort.where(_has_customer()).groupBy("customer_id").agg(*aggs)
 
 

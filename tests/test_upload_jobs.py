@@ -88,7 +88,7 @@ def test_missing_column_fails_naming_it(spark):
         require_columns(normalize_columns(_messy_lines(spark)).drop("producto"), "uploads.csv")
 
 
-def _write_xlsx(path, rows, date_rows=()):
+def _write_xlsx(path, rows, date_rows=(), epoch_1904=False):
     """A minimal one-sheet workbook (plus an ignored second sheet), written by hand for the test."""
     def col(i):
         s = ""
@@ -120,7 +120,8 @@ def _write_xlsx(path, rows, date_rows=()):
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     rns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
     with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook {ns} {rns}><sheets><sheet name="Datos" sheetId="1" r:id="rId1"/>'
+        pr = '<workbookPr date1904="1"/>' if epoch_1904 else ""
+        z.writestr("xl/workbook.xml", f'<workbook {ns} {rns}>{pr}<sheets><sheet name="Datos" sheetId="1" r:id="rId1"/>'
                    f'<sheet name="Otra" sheetId="2" r:id="rId2"/></sheets></workbook>')
         z.writestr("xl/_rels/workbook.xml.rels",
                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
@@ -208,3 +209,15 @@ def test_english_columns_and_preview(spark):
     assert df.collect()[0].customer_id == "12.0"
     first = preview(df.withColumn("line_id", F.monotonically_increasing_id()), 2).collect()
     assert len(first) == 2
+
+
+def test_workbook_dates_in_the_1904_system(spark, tmp_path):
+    folder = tmp_path / "books1904"
+    folder.mkdir()
+    header = ["cliente_id", "codigo_cliente", "nombre", "producto", "precio_unitario", "dispositivos",
+              "fecha_inicio", "fecha_fin"]
+    # 44196.5 days after 1904-01-01 is 2025-01-01 at noon.
+    _write_xlsx(folder / "carga.xlsx", [header, [1, "C1", "Ana", "TV", 10, 1, 44196.5, None]],
+                date_rows={(2, 6)}, epoch_1904=True)
+    row = jobs.workbook_upload_ingest(spark, str(folder)).first()
+    assert row.start_ts == dt.datetime(2025, 1, 1, 12, 0) and row.end_ts is None

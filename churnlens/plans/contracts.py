@@ -111,7 +111,7 @@ def risk_filtered_contracts(
     spark: SparkSession,
     tables_dir: str,
     as_of: _dt.date = DEFAULT_AS_OF,
-    levels: Iterable[str] | None = ("high", "medium"),
+    levels: Iterable[str] | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Contracts whose risk level on ``as_of`` is among ``levels`` (None means all three)."""
@@ -122,7 +122,7 @@ def risk_filtered_contracts(
 
 
 RISK_FILTERED_CONTRACTS_SQL = f"""WITH {LIFECYCLE_CTES}
-SELECT row_id, customer_id, risk_level, risk_rank FROM risk WHERE risk_level IN ('high', 'medium')"""
+SELECT row_id, customer_id, risk_level, risk_rank FROM risk WHERE risk_level IN ('high', 'medium', 'low')"""
 
 
 def selection_scope(

@@ -28,3 +28,13 @@ def test_job_matches_reference_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     text = render_sql(sql, as_of=DEFAULT_AS_OF, year=DEFAULT_YEAR)
     assert_same(job(spark, tables_dir), tables_dir, text)
+
+
+def test_risk_level_selection(spark, small_dir):
+    from pyspark.sql import functions as F
+    every = jobs.contract_risk_level(spark, small_dir)
+    assert jobs.risk_filtered_contracts(spark, small_dir).count() == every.count()
+    high = jobs.risk_filtered_contracts(spark, small_dir, levels=["high"])
+    assert high.count() == every.where(F.col("risk_level") == "high").count()
+    assert jobs.risk_filtered_contracts(spark, small_dir, levels=[]).count() == 0
+    assert jobs.risk_filtered_contracts(spark, small_dir, levels=["HIGH"]).count() == 0

@@ -38,3 +38,14 @@ def test_risk_level_selection(spark, small_dir):
     assert high.count() == every.where(F.col("risk_level") == "high").count()
     assert jobs.risk_filtered_contracts(spark, small_dir, levels=[]).count() == 0
     assert jobs.risk_filtered_contracts(spark, small_dir, levels=["HIGH"]).count() == 0
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_path):
+    from churnlens.__main__ import JOBS, main
+    assert "risk_distribution" in JOBS and len(JOBS) >= 60
+    out = str(tmp_path / "dist")
+    assert main(["risk_distribution", small_dir, out, "--as-of", "2025-06-15"]) == 0
+    assert spark.read.parquet(out).count() >= 1
+    out2 = str(tmp_path / "cohort")
+    assert main(["cohort_contracts", small_dir, out2, "--year", "2024", "--param", "month=3"]) == 0
+    assert spark.read.parquet(out2).where("month(start_ts) != 3").count() == 0

@@ -140,7 +140,7 @@ def test_workbooks_type_like_text(spark, tmp_path):
     folder.mkdir()
     header = ["cliente_id", "codigo_cliente", "nombre", "producto", "precio_unitario", "dispositivos",
               "fecha_inicio", "fecha_fin"]
-    # 45658.0 is the date serial of 2025-01-01 in the 1900 system.
+    # Workbook rows made up for the test; 45658.0 is the date serial of 2025-01-01 in the 1900 system.
     _write_xlsx(folder / "carga_1.xlsx", [header, [7, "CL07", "Ana, la Ñ", "TV", 29.9, 2.0, 45658.0, "2025-03-31"],
                                            [None, "CL08", "Beto", None, "gratis", None, "pendiente", None]],
                 date_rows={(2, 6)})
@@ -158,6 +158,7 @@ def test_workbooks_type_like_text(spark, tmp_path):
 def test_corrupt_workbook_fails_naming_file(spark, tmp_path):
     folder = tmp_path / "bad"
     folder.mkdir()
+    # A deliberately corrupt workbook, made up for the test.
     (folder / "roto.xlsx").write_bytes(b"not a zip file")
     with pytest.raises(Exception, match="roto.xlsx"):
         jobs.workbook_upload_ingest(spark, str(folder)).collect()

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.functions import exact_sum, month_end
+from churnlens.functions import as_of_literal, days_between, exact_sum, month_end
 from churnlens.operators import timeline
 from churnlens.operators.lifecycle import validity_flags, with_billing
 from churnlens.operators.broadcast import bounded_broadcast
@@ -324,3 +324,64 @@ SELECT CASE r WHEN 1 THEN 'high' WHEN 2 THEN 'medium' ELSE 'low' END AS risk_lev
        CAST(count(*) AS BIGINT) AS customers, CAST(sum(n) AS BIGINT) AS current_contracts,
        coalesce(sum(v)::DOUBLE, 0.0) AS current_value
 FROM c GROUP BY 1"""
+
+
+def product_churn_rate(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
+                       rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per product: customers who ever held it, how many of them have churned, and the rate.
+
+    The churn label needs all of a customer's contracts, so (customer,
+    product) pairs and per-customer labels come from two partial aggregates
+    of the same scan and meet in one join on the customer key; a customer
+    holding many contracts adds one row per product it holds.
+    """
+    rows = with_risk(contracts(spark, tables_dir), as_of, rules).where(F.col("customer_id").isNotNull())
+    labels = rows.groupBy("customer_id").agg(
+        F.bool_and(F.col("status").isin("lapsed", "inactive")).cast("int").alias("churn"))
+    held = rows.where(F.col("product").isNotNull()).select("customer_id", "product").distinct()
+    return (
+        held.join(labels, "customer_id")
+        .groupBy("product")
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("churn").cast("bigint").alias("churned"))
+        .withColumn("churn_rate", F.col("churned") / F.col("customers"))
+    )
+
+
+PRODUCT_CHURN_RATE_SQL = f"""WITH {LIFECYCLE_CTES},
+labels AS (
+  SELECT customer_id, CAST(bool_and(status IN ('lapsed', 'inactive')) AS INTEGER) AS churn
+  FROM lc WHERE customer_id IS NOT NULL GROUP BY customer_id),
+held AS (SELECT DISTINCT customer_id, product FROM lc WHERE customer_id IS NOT NULL AND product IS NOT NULL)
+SELECT product, CAST(count(*) AS BIGINT) AS customers, CAST(sum(churn) AS BIGINT) AS churned,
+       CAST(sum(churn) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS churn_rate
+FROM held JOIN labels USING (customer_id) GROUP BY product"""
+
+
+def customer_tenure_histogram(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
+                              rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Customers per whole month of tenure since their earliest start, on ``as_of``.
+
+    tenure_month is floor(days(earliest start, as_of) / 30); negative for
+    customers whose first contract starts later. Every customer counts, none
+    is sampled; customers without a start are left out.
+    """
+    firsts = (
+        contracts(spark, tables_dir).where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id").agg(F.min("start_ts").alias("first_start"))
+        .where(F.col("first_start").isNotNull())
+    )
+    days = days_between(F.col("first_start"), as_of_literal(as_of))
+    month = F.floor(days / F.lit(float(rules.days_per_month))).cast("int")
+    return firsts.groupBy(month.alias("tenure_month")).agg(F.count(F.lit(1)).alias("customers"))
+
+
+CUSTOMER_TENURE_HISTOGRAM_SQL = """WITH c AS (
+  SELECT customer_id, min(start_ts) AS first_start FROM subscriptions
+  WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING min(start_ts) IS NOT NULL),
+d AS (
+  SELECT (datediff('microsecond', first_start, TIMESTAMP '$as_of')
+          - ((datediff('microsecond', first_start, TIMESTAMP '$as_of') % 86400000000) + 86400000000) % 86400000000)
+         // 86400000000 AS days
+  FROM c)
+SELECT CAST(floor(days / 30.0) AS INTEGER) AS tenure_month, CAST(count(*) AS BIGINT) AS customers
+FROM d GROUP BY 1"""

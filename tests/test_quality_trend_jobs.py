@@ -21,6 +21,8 @@ CASES = [
     (trends.overview_kpis_per_request, trends.OVERVIEW_KPIS_PER_REQUEST_SQL),
     (trends.monthly_risk_snapshots, trends.MONTHLY_RISK_SNAPSHOTS_SQL),
     (trends.revenue_at_risk, trends.REVENUE_AT_RISK_SQL),
+    (trends.product_churn_rate, trends.PRODUCT_CHURN_RATE_SQL),
+    (trends.customer_tenure_histogram, trends.CUSTOMER_TENURE_HISTOGRAM_SQL),
 ]
 
 

@@ -39,6 +39,7 @@ JOB_NAMES = {
     quality: ("repeated_contract_groups", "shared_name_customers", "contract_quality_counts"),
     trends: ("customer_summary", "monthly_revenue_by_product", "start_cohort_churn", "monthly_status_snapshots",
              "monthly_risk_snapshots", "revenue_at_risk", "product_churn_rate", "customer_tenure_histogram",
+             "renewal_rate_by_product",
              "overview_kpis_per_request",
              "approx_monthly_distinct_customers", "approx_tenure_quantiles_by_risk", "approx_top_products"),
     uploads: ("contract_upload_ingest", "upload_preview", "upload_quality_summary", "upload_replace_by_file"),

@@ -385,3 +385,76 @@ d AS (
   FROM c)
 SELECT CAST(floor(days / 30.0) AS INTEGER) AS tenure_month, CAST(count(*) AS BIGINT) AS customers
 FROM d GROUP BY 1"""
+
+
+RENEWAL_DAYS = 30
+
+
+def renewal_rate_by_product(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
+                            window_days: int = RENEWAL_DAYS) -> DataFrame:
+    """Share of ended contracts renewed within ``window_days``, per product and end month.
+
+    A contract with customer, product and both dates is ended when its whole
+    renewal window (the ``window_days`` calendar days after its end date) lies
+    before ``as_of``; it is renewed when another contract of the same customer
+    and product starts on one of those days.
+
+    A self-join on (customer, product) would pair every contract of a large
+    account with every other. Instead, start days are counted per (customer,
+    product, window-sized day bucket): at most ``window_days`` (day, count)
+    entries per bucket. Each ended contract looks up the two buckets its
+    window can touch through an equality join on that unique key, and sums
+    the counts inside its window, less itself when its own start falls there.
+    """
+    size = window_days
+    rows = contracts(spark, tables_dir).where(
+        F.col("customer_id").isNotNull() & F.col("product").isNotNull()
+        & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
+    ).select("row_id", "customer_id", "product", day_of(F.col("start_ts")).alias("start_day"),
+             day_of(F.col("end_ts")).alias("end_day"), month_end(F.col("end_ts")).alias("end_month"))
+    key = ["customer_id", "product", "bucket"]
+    starts = (
+        rows.groupBy("customer_id", "product", "start_day").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("bucket", F.floor(F.col("start_day") / size))
+        .groupBy(*key).agg(F.collect_list(F.struct("start_day", "n")).alias("days"))
+    )
+    limit_day = F.unix_date(F.lit(as_of)) - size
+    ended = rows.where(F.col("end_day") < limit_day)
+    probes = ended.withColumn(
+        "bucket", F.explode(F.array_distinct(F.array(F.floor((F.col("end_day") + 1) / size),
+                                                     F.floor((F.col("end_day") + size) / size))))
+    )
+    lo, hi = F.col("end_day") + 1, F.col("end_day") + size
+    in_window = F.aggregate(
+        F.coalesce(F.col("days"), F.array().cast("array<struct<start_day:int,n:bigint>>")), F.lit(0).cast("bigint"),
+        lambda acc, d: acc + F.when((d["start_day"] >= lo) & (d["start_day"] <= hi), d["n"]).otherwise(0),
+    )
+    found = probes.join(starts, key, "left").groupBy("row_id", "product", "end_month", "start_day", "end_day").agg(
+        F.sum(in_window).alias("starts_in_window"))
+    own = F.when((F.col("start_day") >= lo) & (F.col("start_day") <= hi), 1).otherwise(0)
+    return (
+        found.withColumn("renewed", (F.col("starts_in_window") - own) > 0)
+        .groupBy("product", F.col("end_month"))
+        .agg(F.count(F.lit(1)).alias("ended"), F.count_if("renewed").alias("renewed"))
+        .withColumn("renewal_rate", F.col("renewed") / F.col("ended"))
+    )
+
+
+def day_of(ts) -> F.Column:
+    """Calendar day number (days since 1970-01-01) of a timestamp."""
+    return F.unix_date(F.to_date(ts))
+
+
+RENEWAL_RATE_BY_PRODUCT_SQL = """WITH c AS (
+  SELECT row_id, customer_id, product, CAST(start_ts AS DATE) AS s, CAST(end_ts AS DATE) AS e, last_day(end_ts) AS end_month
+  FROM subscriptions
+  WHERE customer_id IS NOT NULL AND product IS NOT NULL AND start_ts IS NOT NULL AND end_ts IS NOT NULL),
+ended AS (SELECT * FROM c WHERE e + 30 < DATE '$as_of'),
+flags AS (
+  SELECT a.product, a.end_month,
+         EXISTS (SELECT 1 FROM c b WHERE b.customer_id = a.customer_id AND b.product = a.product
+                 AND b.row_id <> a.row_id AND b.s > a.e AND b.s <= a.e + 30) AS renewed
+  FROM ended a)
+SELECT product, end_month, CAST(count(*) AS BIGINT) AS ended, CAST(count(*) FILTER (WHERE renewed) AS BIGINT) AS renewed,
+       CAST(count(*) FILTER (WHERE renewed) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS renewal_rate
+FROM flags GROUP BY 1, 2"""

@@ -23,6 +23,7 @@ CASES = [
     (trends.revenue_at_risk, trends.REVENUE_AT_RISK_SQL),
     (trends.product_churn_rate, trends.PRODUCT_CHURN_RATE_SQL),
     (trends.customer_tenure_histogram, trends.CUSTOMER_TENURE_HISTOGRAM_SQL),
+    (trends.renewal_rate_by_product, trends.RENEWAL_RATE_BY_PRODUCT_SQL),
 ]
 
 

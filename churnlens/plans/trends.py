@@ -410,8 +410,8 @@ def renewal_rate_by_product(spark: SparkSession, tables_dir: str, as_of: _dt.dat
     rows = contracts(spark, tables_dir).where(
         F.col("customer_id").isNotNull() & F.col("product").isNotNull()
         & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
-    ).select("row_id", "customer_id", "product", day_of(F.col("start_ts")).alias("start_day"),
-             day_of(F.col("end_ts")).alias("end_day"), month_end(F.col("end_ts")).alias("end_month"))
+    ).select("row_id", "customer_id", "product", timeline.day_number(F.col("start_ts")).alias("start_day"),
+             timeline.day_number(F.col("end_ts")).alias("end_day"), month_end(F.col("end_ts")).alias("end_month"))
     key = ["customer_id", "product", "bucket"]
     starts = (
         rows.groupBy("customer_id", "product", "start_day").agg(F.count(F.lit(1)).alias("n"))
@@ -440,11 +440,6 @@ def renewal_rate_by_product(spark: SparkSession, tables_dir: str, as_of: _dt.dat
     )
 
 
-def day_of(ts) -> F.Column:
-    """Calendar day number (days since 1970-01-01) of a timestamp."""
-    return F.unix_date(F.to_date(ts))
-
-
 RENEWAL_RATE_BY_PRODUCT_SQL = """WITH c AS (
   SELECT row_id, customer_id, product, CAST(start_ts AS DATE) AS s, CAST(end_ts AS DATE) AS e, last_day(end_ts) AS end_month
   FROM subscriptions

@@ -222,3 +222,11 @@ def test_workbook_dates_in_the_1904_system(spark, tmp_path):
                 date_rows={(2, 6)}, epoch_1904=True)
     row = jobs.workbook_upload_ingest(spark, str(folder)).first()
     assert row.start_ts == dt.datetime(2025, 1, 1, 12, 0) and row.end_ts is None
+
+
+def test_replace_by_file_refuses_an_unfinished_table(spark, small_dir, tmp_path):
+    target = str(tmp_path / "by_file")
+    jobs.upload_replace_by_file(spark, small_dir, target)
+    os.remove(os.path.join(target, "_SUCCESS"))
+    with pytest.raises(UploadError, match="did not finish"):
+        jobs.upload_replace_by_file(spark, small_dir, target)

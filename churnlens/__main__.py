@@ -1,8 +1,9 @@
 """Run one churnlens job and write its result.
 
-    spark-submit -m churnlens JOB TABLES_DIR OUTPUT [--as-of YYYY-MM-DD] [--year N] [--param key=value ...]
+    python -m churnlens JOB TABLES_DIR OUTPUT [--as-of YYYY-MM-DD] [--year N] [--param key=value ...]
 
-or ``python -m churnlens ...`` with a local Spark. The result is written as
+On a cluster, submit this file the same way: ``spark-submit --py-files <package zip>
+churnlens/__main__.py JOB TABLES_DIR OUTPUT ...``. The result is written as
 parquet to OUTPUT (replacing what is there); ``--show`` prints the first rows
 instead. ``--list`` prints the job names.
 """

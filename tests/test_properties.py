@@ -81,3 +81,38 @@ def test_invariants(spark, rows):
     many = sorted(map(tuple, features.customer_features(with_lifecycle(df.repartition(3), as_of)).collect()),
                   key=lambda r: r[0])
     assert [tuple(str(v) for v in r) for r in one] == [tuple(str(v) for v in r) for r in many]
+
+
+def _box(values):
+    """Quartiles at 1-based position n*p + 0.5 clamped to [1, n], whiskers and outliers, directly."""
+    xs = sorted(values)
+    n = len(xs)
+
+    def q(p):
+        h = min(max(n * p + 0.5, 1.0), float(n))
+        lo = int(h // 1)
+        hi = min(lo + 1, n)
+        return xs[lo - 1] + (h - lo) * (xs[hi - 1] - xs[lo - 1])
+
+    q1, med, q3 = q(0.25), q(0.5), q(0.75)
+    lo_fence, hi_fence = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    inside = [x for x in xs if lo_fence <= x <= hi_fence]
+    return (n, xs[0], q1, med, q3, xs[-1], min(inside), max(inside), n - len(inside))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(groups=st.dictionaries(
+    st.sampled_from(["high", "medium", "low"]),
+    st.lists(st.integers(min_value=-30, max_value=900).map(lambda k: k / 10), min_size=1, max_size=30),
+    min_size=1,
+))
+def test_box_statistics_follow_the_position_rule(spark, groups):
+    rows = [(level, t) for level, ts in groups.items() for t in ts]
+    df = spark.createDataFrame(rows, "risk_level string, tenure_months double")
+    got = {r.risk_level: tuple(r)[1:] for r in risk.tenure_box_stats(df).collect()}
+    assert set(got) == set(groups)
+    for level, ts in groups.items():
+        want = _box(ts)
+        assert got[level][0] == want[0] and got[level][-1] == want[-1]
+        for a, b in zip(got[level][1:-1], want[1:-1]):
+            assert abs(a - b) < 1e-9, (level, got[level], want)

@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.operators import timeline
 from churnlens.operators.lifecycle import expiry_days, status_expr, tenure_months_expr, with_lifecycle
 from churnlens.rules import DEFAULT_RULES, RISK_RANKS, Rules
 
@@ -77,6 +78,23 @@ def customer_risk(risked: DataFrame) -> DataFrame:
     )
 
 
+def customer_risk_on(contracts: DataFrame, as_of: _dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Worst risk per non-null customer on ``as_of``, straight from the contract dates.
+
+    A customer is below high risk only while every contract is running with
+    more than ``urgent_days`` left, i.e. between its latest start and its
+    earliest end less that margin, and medium while its latest start is
+    recent. So a three-value aggregate per customer decides the level, with
+    no per-contract rule evaluation; rules where expiring contracts are not
+    all urgent fall back to evaluating each contract.
+    """
+    if rules.expiring_days > rules.urgent_days:
+        return customer_risk(with_risk(contracts, as_of, rules))
+    rank = timeline.worst_rank_on(as_of, rules).cast("int")
+    return timeline.customer_spans(contracts).select(
+        "customer_id", rank.alias("risk_rank"), level_of_rank(rank).alias("risk_level"))
+
+
 def risk_kpis(customers: DataFrame) -> DataFrame:
     """One row: customers evaluated and how many are at each worst level."""
     return customers.agg(

@@ -160,13 +160,14 @@ def level_counts(windows: DataFrame, total: DataFrame, dates: DataFrame) -> Data
     )
 
 
-def customer_risk_counts_at(contracts: DataFrame, dates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Customers at each worst risk level at every date of ``dates`` (column ``as_of``).
+def customer_spans(contracts: DataFrame) -> DataFrame:
+    """Per non-null customer: latest start, earliest end, and whether every contract has both dates.
 
-    One aggregate per customer (latest start, earliest end, any missing date)
-    replaces evaluating every contract at every date.
+    These three values decide the customer's worst risk on any date (see
+    ``risk_windows``), so one cheap aggregate replaces evaluating the risk
+    rules on every contract.
     """
-    customers = (
+    return (
         contracts.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
@@ -175,6 +176,28 @@ def customer_risk_counts_at(contracts: DataFrame, dates: DataFrame, rules: Rules
             F.bool_and(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()).alias("complete"),
         )
     )
+
+
+def worst_rank_on(as_of, rules: Rules = DEFAULT_RULES) -> Column:
+    """Worst risk rank on ``as_of`` of a ``customer_spans`` row: 1 high, 2 medium, 3 low."""
+    _check_fast_path(rules)
+    day = F.unix_date(F.lit(as_of))
+    lo = first_day_at_or_after(F.col("latest_start"))
+    hi = day_number(F.col("earliest_end")) - (rules.urgent_days + 1)
+    return (
+        F.when(~F.col("complete") | (day < lo) | (day > hi), F.lit(1))
+        .when(day < lo + (last_medium_tenure_day(rules) + 1), F.lit(2))
+        .otherwise(F.lit(3))
+    )
+
+
+def customer_risk_counts_at(contracts: DataFrame, dates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Customers at each worst risk level at every date of ``dates`` (column ``as_of``).
+
+    One aggregate per customer (latest start, earliest end, any missing date)
+    replaces evaluating every contract at every date.
+    """
+    customers = customer_spans(contracts)
     total = customers.agg(F.count(F.lit(1)).alias("total"))
     windows = risk_windows(customers, "latest_start", "earliest_end", F.col("complete"), rules)
     return level_counts(windows, total, dates).withColumnRenamed("total", "customers")

@@ -27,9 +27,7 @@ def customer_risk(
     spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Each customer's worst risk over all of its contracts on ``as_of``."""
-    return risk.customer_risk(risked_contracts(spark, tables_dir, as_of, rules)).select(
-        "customer_id", "risk_rank", "risk_level"
-    )
+    return risk.customer_risk_on(contracts(spark, tables_dir), as_of, rules)
 
 
 CUSTOMER_RISK_SQL = f"""WITH {LIFECYCLE_CTES}
@@ -40,7 +38,7 @@ FROM risk WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 def risk_kpis(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Customers evaluated and how many are at high, medium and low worst risk."""
-    return risk.risk_kpis(risk.customer_risk(risked_contracts(spark, tables_dir, as_of, rules)))
+    return risk.risk_kpis(risk.customer_risk_on(contracts(spark, tables_dir), as_of, rules))
 
 
 RISK_KPIS_SQL = f"""WITH cr AS ({CUSTOMER_RISK_SQL})
@@ -55,7 +53,7 @@ def risk_distribution(
     spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Customers and share per worst risk level, most customers first."""
-    return risk.risk_distribution(risk.customer_risk(risked_contracts(spark, tables_dir, as_of, rules)))
+    return risk.risk_distribution(risk.customer_risk_on(contracts(spark, tables_dir), as_of, rules))
 
 
 RISK_DISTRIBUTION_SQL = f"""WITH cr AS ({CUSTOMER_RISK_SQL})
@@ -163,7 +161,7 @@ def risk_outputs(
     statistics, products and the intervention list use the filtered rows.
     """
     rows = risked_contracts(spark, tables_dir, as_of, rules)
-    customers = risk.customer_risk(rows)
+    customers = risk.customer_risk_on(contracts(spark, tables_dir), as_of, rules)
     selected = filters.filter_customer(filters.filter_risk(rows, levels), customer_name, customer_code)
     return {
         "intervention_list": risk.intervention_list(selected),
@@ -208,16 +206,20 @@ def risk_transition_matrix(
 ) -> DataFrame:
     """Customers per (worst level on the first date, worst level on the second date).
 
-    Both ranks come from one scan and one per-customer aggregate: each
-    contract carries its rank at both dates, so no join of two customer
-    tables is needed.
+    Both ranks come from one scan and one per-customer aggregate of the
+    contract dates (latest start, earliest end), so no join of two customer
+    tables is needed and no risk rule runs per contract.
     """
-    rows = contracts(spark, tables_dir).where(F.col("customer_id").isNotNull()).select(
-        "customer_id",
-        risk.risk_columns(as_of_from, rules)["risk_rank"].alias("rank_from"),
-        risk.risk_columns(as_of_to, rules)["risk_rank"].alias("rank_to"),
-    )
-    per_customer = rows.groupBy("customer_id").agg(F.min("rank_from").alias("f"), F.min("rank_to").alias("t"))
+    if rules.expiring_days > rules.urgent_days:
+        rows = contracts(spark, tables_dir).where(F.col("customer_id").isNotNull()).select(
+            "customer_id",
+            risk.risk_columns(as_of_from, rules)["risk_rank"].alias("rank_from"),
+            risk.risk_columns(as_of_to, rules)["risk_rank"].alias("rank_to"),
+        )
+        per_customer = rows.groupBy("customer_id").agg(F.min("rank_from").alias("f"), F.min("rank_to").alias("t"))
+    else:
+        per_customer = timeline.customer_spans(contracts(spark, tables_dir)).select(
+            timeline.worst_rank_on(as_of_from, rules).alias("f"), timeline.worst_rank_on(as_of_to, rules).alias("t"))
     return (
         per_customer.groupBy(risk.level_of_rank(F.col("f")).alias("from_level"),
                              risk.level_of_rank(F.col("t")).alias("to_level"))

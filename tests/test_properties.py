@@ -116,3 +116,14 @@ def test_box_statistics_follow_the_position_rule(spark, groups):
         assert got[level][0] == want[0] and got[level][-1] == want[-1]
         for a, b in zip(got[level][1:-1], want[1:-1]):
             assert abs(a - b) < 1e-9, (level, got[level], want)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=tables, offset=st.integers(min_value=-130, max_value=420))
+def test_customer_risk_from_spans_equals_row_rules(spark, rows, offset):
+    df = _frame(spark, rows)
+    day = (BASE + dt.timedelta(days=offset)).date()
+    fast = sorted(map(tuple, risk.customer_risk_on(df, day).collect()))
+    direct = sorted(map(tuple, risk.customer_risk(risk.with_risk(df, day)).select(
+        "customer_id", "risk_rank", "risk_level").collect()))
+    assert fast == direct

@@ -13,56 +13,89 @@ its sequence and its place there.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
 
 from churnlens.llm.staging import Workspace
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Distinct words a task remembers the ids of before it starts afresh.
-WORD_CACHE = 400_000
+WORDS_HELD = 400_000
+
+
+class WordEncoder(dict):
+    """Token ids of space-separated words, as little-endian bytes, each encoded once.
+
+    For tokenizers that lower-case, drop white space, split letters from other
+    characters and map bytes to printable characters before their BPE model.
+    Words of letters, with or without plain punctuation after them, go straight
+    to that model, which takes a quarter of the time; all others go through the
+    whole tokenizer.
+    """
+
+    _plain = re.compile(r"([^\W\d_]+)([!-&(-/:;=>?@\[-`{}~]*)")
+    _printable = {b: c for c, b in enumerate(b for b in range(256) if not (33 <= b < 127 or 161 <= b < 173 or b >= 174))}
+    _printable = {b: 256 + c for b, c in _printable.items()}
+
+    def __init__(self, path: str):
+        super().__init__({"": b""})
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha():
+            parts = (word,)
+        elif (plain := self._plain.fullmatch(word)) and plain[1].isalpha():
+            parts = plain.groups()
+        else:
+            parts = ()
+        if parts and word.isascii():
+            ids = [t.id for p in parts if p for t in self.model.tokenize(p.lower())]
+        elif parts and is_normalized("NFC", word) and not ("\u0130" in word or "\u03a3" in word):
+            shown = [p.lower().encode().decode("latin-1").translate(self._printable) for p in parts if p]
+            ids = [t.id for p in shown for t in self.model.tokenize(p)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        self[word] = found = np.array(ids, "<u4").tobytes()
+        return found
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_length: int = 2048, end_id: int = 0) -> DataFrame:
     """Cut every document's token ids, end id included, into pieces of at most ``sequence_length``.
 
     Null text counts as empty and gives one piece holding the end id alone.
-    The tokenizer must drop spaces and line ends and never join text across
-    them, so the ids of a text are those of its words in order; each task
-    encodes a word once.
+    See ``WordEncoder`` for the tokenizers that this is for.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        encode = Tokenizer.from_file(tokenizer_path).encode_batch
-        known: dict[str, bytes] = {}
-        end = int(end_id).to_bytes(4, "little")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordEncoder(tokenizer_path)
+        end, step = int(end_id).to_bytes(4, "little"), 4 * sequence_length
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = text.replace("\n", " ").split(" ") if text else []
-                new = [w for w in set(words) if w not in known]
-                if new:
-                    if len(known) > WORD_CACHE:
-                        known.clear()
-                        new = list(set(words))
-                    for word, got in zip(new, encode(new, add_special_tokens=False)):
-                        known[word] = np.array(got.ids, "<u4").tobytes()
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                if len(known) > WORDS_HELD:
+                    known.clear()
+                words = (text.as_py() or "").replace("\n", " ").split(" ")
                 ids = b"".join([known[w] for w in words]) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * sequence_length)):
-                    part = ids[at : at + 4 * sequence_length]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+                for at in range(0, len(ids), step):
+                    part = ids[at : at + step]
+                    rows.append((doc_id, at // step, at // 4, len(part) // 4, zlib.crc32(part)))
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+            columns = zip(*rows) if rows else [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in PIECES.split(", ")])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
 @dataclass

@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnlens.llm import packing
+from churnlens.llm import decontaminate, jaccard, packing, repeats, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,3 +26,27 @@ def tokenizer(name: str) -> str:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, one row per piece."""
     return packing.pack(table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"), 2048)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled rows outside a hashed fifth that stays for measuring."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(docs, table(spark, tables_dir, "labels"), ~held_out)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.with_score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are at least 90% similar."""
+    return jaccard.near_duplicates(table(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once, first copies included."""
+    return repeats.removal_report(table(spark, tables_dir, "documents"), length=200, keep_first=False)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, up to 6% of its length edited."""
+    return decontaminate.find_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import decontaminate, jaccard, packing, repeats, toxicity
+from churnlens.llm import decontaminate, jaccard, licenses, packing, repeats, toxicity, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +50,13 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, up to 6% of its length edited."""
     return decontaminate.find_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return vectors.near_duplicate_vectors(table(spark, tables_dir, "embeddings"), least=0.95)
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases, notices and grants in every document."""
+    return licenses.find_licenses(table(spark, tables_dir, "documents"))

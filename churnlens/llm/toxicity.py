@@ -5,11 +5,10 @@ do. Both discount the counts of their own class and hand the freed probability
 to one shared backoff model, whose continuation counts come from every word of
 the corpus, labelled or not. A spelling that neither class has seen therefore
 scores the same under both, and a rare inflection of a toxic word still counts
-through its stem. A text's score is the largest difference of the two
-log-likelihoods over any stretch of ``WINDOW`` words, divided by the stretch's
-length, so that one insult in a long text is not averaged away; a logistic
-curve fitted on labelled texts kept out of the counts turns it into a
-probability.
+through its stem. Log-likelihoods are compared per word, so that they don't grow
+with a text's length, and a text counts as its most telling word does: one
+insult in a long text is not averaged away. A logistic curve fitted on labelled
+texts kept out of the counts turns the difference into a probability.
 """
 
 from __future__ import annotations
@@ -27,8 +26,10 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.staging import Workspace
 
-CONTEXT = 5
-WINDOW = 24
+#: Longest context that the classes count, and that the shared model does.
+CONTEXT, SHARED = 9, 3
+#: Contexts that fewer labelled texts hold are left to the shared model.
+LEAST_TEXTS = 3
 DISCOUNT = 0.75
 START, END = "\x02", "\x03"
 WORD = re.compile(r"\w+")
@@ -60,18 +61,15 @@ class ToxicityModel:
         return total
 
     def evidence(self, text: str | None) -> float:
-        """Largest length-normalised difference over any stretch of the whole text; 0 for a text without words."""
-        words = WORD.findall(text.lower()) if text else []
-        if not words:
-            return 0.0
+        """Largest difference of any word of the whole text; 0 for a text without words."""
+        words = set(WORD.findall(text.lower())) if text else ()
         known = self.words
         if len(known) > WORDS_HELD:
             known.clear()
-        for w in set(words).difference(known):
-            known[w] = self.word(w)
-        sums = np.concatenate(([0.0], np.cumsum([known[w] for w in words])))
-        size = min(WINDOW, len(words))
-        return float((sums[size:] - sums[:-size]).max()) / size
+        for w in words:
+            if w not in known:
+                known[w] = self.word(w)
+        return max(map(known.__getitem__, words), default=0.0)
 
 
 def labelled_sample(labels: DataFrame, usable: Column, rows_per_class: int) -> DataFrame:
@@ -85,7 +83,7 @@ def labelled_sample(labels: DataFrame, usable: Column, rows_per_class: int) -> D
 
 
 def word_counts(docs: DataFrame, sample: DataFrame) -> DataFrame:
-    """Every distinct word of the corpus with its occurrences in toxic and in ordinary sample texts."""
+    """Every distinct word of the corpus with the numbers of toxic and of ordinary sample texts that hold it."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         every: set[str] = set()
@@ -99,7 +97,7 @@ def word_counts(docs: DataFrame, sample: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text, label in zip(batch["text"], batch["toxic"]):
-                words = WORD.findall(text.lower()) if text else []
+                words = set(WORD.findall(text.lower())) if text else ()
                 every.update(words)
                 if label == label and label is not None:
                     by_class[int(label)].update(words)
@@ -113,11 +111,11 @@ def word_counts(docs: DataFrame, sample: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def next_characters(words: DataFrame) -> DataFrame:
-    """Counts of each character after each context of up to ``CONTEXT`` characters, by class."""
+def next_characters(words: DataFrame, longest: int) -> DataFrame:
+    """Numbers of texts behind each character after each context of up to ``longest`` characters, by class."""
     spelt = F.concat(F.lit(START), "word", F.lit(END))
     at = words.select(spelt.alias("w"), "toxic", "ordinary", F.explode(F.sequence(F.lit(1), F.length("word") + 1)).alias("i"))
-    begin = F.greatest(F.col("i") - CONTEXT, F.lit(0))
+    begin = F.greatest(F.col("i") - longest, F.lit(0))
     return (
         at.select(F.substring("w", begin + 1, F.col("i") - begin).alias("context"), F.substring("w", F.col("i") + 1, F.lit(1)).alias("next"), "toxic", "ordinary")
         .groupBy("context", "next")
@@ -125,21 +123,28 @@ def next_characters(words: DataFrame) -> DataFrame:
     )
 
 
-def shared_backoff(grams: DataFrame, workspace: Workspace, contexts: DataFrame) -> dict[str, dict[str, int]]:
-    """Continuation counts of the shorter contexts that scoring can fall back to.
+def class_counts(words: DataFrame) -> DataFrame:
+    """``next_characters`` of the labelled words, for contexts that at least ``LEAST_TEXTS`` texts hold."""
+    grams = next_characters(words.where("toxic + ordinary > 0"), CONTEXT)
+    known = grams.groupBy("context").agg(F.sum(F.col("toxic") + F.col("ordinary")).alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
+    return grams.join(known.select("context"), "context", "left_semi")
+
+
+def shared_backoff(words: DataFrame, contexts: DataFrame, workspace: Workspace) -> dict[str, dict[str, int]]:
+    """Continuation counts, from every word of the corpus, after the contexts that ``contexts`` can fall back to.
 
     A continuation count is the number of different characters found before a
-    context and its next character anywhere in the corpus.
+    context and its next character.
     """
-    of_length = lambda n: grams.where(F.length("context") == n).select("context", "next")  # below CONTEXT: at the start of words
-    level, out = of_length(CONTEXT), {}
-    for length in range(CONTEXT - 1, -1, -1):
-        shorter = F.expr(f"right(context, {length})").alias("context")
-        level = workspace.write(level.select(shorter, "next").groupBy("context", "next").agg(F.count(F.lit(1)).alias("n")), f"backoff{length}")
-        needed = contexts.where(F.length("context") > length).select(shorter).distinct()
-        for row in level.join(needed, "context", "left_semi").collect():
-            out.setdefault(row["context"], {})[row["next"]] = row["n"]
-        level = level.select("context", "next").unionAll(of_length(length))
+    grams = workspace.write(next_characters(words, SHARED + 1).select("context", "next"), "grams")
+    level, out = grams.where(F.length("context") == SHARED + 1), {}
+    for length in range(SHARED, -1, -1):
+        last = F.expr(f"right(context, {length})").alias("context")
+        counted = level.groupBy(last, "next").agg(F.count(F.lit(1)).alias("n")).join(contexts.select(last).distinct(), "context", "left_semi").toPandas()
+        for context, nxt, n in zip(counted["context"], counted["next"], counted["n"]):
+            out.setdefault(context, {})[nxt] = int(n)
+        starts = grams.where(F.length("context") == length)
+        level = level.select(last, "next").distinct().unionAll(starts)
     return out
 
 
@@ -166,7 +171,7 @@ def compare_classes(counts: list[tuple[str, str, int, int]], shared: dict[str, d
         left[context] = math.log(free[0] / free[1])
         seen[context] = {}
         for row in after:
-            below = backoff(context[1:], row[0])
+            below = backoff(context[1:][-SHARED:], row[0])
             p = [max(row[k] - DISCOUNT, 0) / s + f * below if s else below for k, s, f in zip((1, 2), sums, free)]
             seen[context][row[0]] = math.log(p[0] / p[1])
     return ToxicityModel(seen, left)
@@ -198,16 +203,16 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, rows_p
     """
     workspace = Workspace(docs.sparkSession, "toxicity")
     sample = workspace.write(labelled_sample(labels, F.lit(True) if usable is None else usable, rows_per_class), "sample")
-    grams = workspace.write(next_characters(word_counts(docs, sample)), "grams")
-    counted = grams.where("toxic + ordinary > 0")
-    shared = shared_backoff(grams, workspace, counted)
-    model = compare_classes([tuple(r) for r in counted.select("context", "next", "toxic", "ordinary").collect()], shared)
+    words = workspace.write(word_counts(docs, sample), "words")
+    counts = workspace.write(class_counts(words), "counts")
+    shared = shared_backoff(words, counts, workspace)
+    model = compare_classes(list(counts.toPandas().itertuples(index=False, name=None)), shared)
     kept = docs.select("doc_id", "text").join(F.broadcast(sample.where("fold = 0").select("doc_id", "toxic")), "doc_id")
     points = np.array([(r["score"], r["toxic"]) for r in with_score(kept, model).select("score", "toxic").collect()])
     if len(points):
         score = np.clip(points[:, 0], 1e-12, 1 - 1e-12)
         model.slope, model.intercept = logistic_curve(np.log(score / (1 - score)), points[:, 1])
-    workspace.remove("sample", "grams", *(f"backoff{n}" for n in range(CONTEXT)))
+    workspace.remove("sample", "words", "counts", "grams")
     return model
 
 

@@ -131,10 +131,10 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     firsts = np.repeat(offsets[:-1], counts)
     keep = np.arange(len(h)) - firsts <= np.repeat(counts, counts) - size
     for text in np.flatnonzero((counts > 0) & (counts < size)):
-        value = np.uint64(0)
+        value = np.zeros(1, np.uint64)
         for word in h[offsets[text] : offsets[text + 1]]:
-            value = mix(np.array([value + word]))[0]
-        rolled[offsets[text]] = mix(np.array([value ^ np.uint64(counts[text])]))[0]
+            value = mix(value + word)
+        rolled[offsets[text]] = mix(value ^ np.uint64(counts[text]))[0]
         keep[offsets[text]] = True
     per_text = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     return rolled[keep], np.concatenate(([0], np.cumsum(per_text)))

@@ -22,6 +22,7 @@ class Workspace:
     def write(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
         df.write.option("compression", "zstd").parquet(path)
+        self.spark._jvm.System.gc()  # Spark deletes the shuffle files of finished jobs once the driver has collected their plans
         return self.spark.read.schema(df.schema).parquet(path)
 
     def remove(self, *names: str) -> None:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import decontaminate, jaccard, licenses, packing, repeats, toxicity, vectors
+from churnlens.llm import decontaminate, jaccard, licenses, packing, pages, repeats, toxicity, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,8 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases, notices and grants in every document."""
     return licenses.find_licenses(table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return pages.main_text(table(spark, tables_dir, "pages"))

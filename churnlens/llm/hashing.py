@@ -126,7 +126,7 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     h, offsets = found.hashes, found.offsets
     counts = np.diff(offsets)
     rolled = np.zeros(len(h), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(h))):
         rolled[: len(h) - k] = mix(rolled[: len(h) - k] + h[k:])
     firsts = np.repeat(offsets[:-1], counts)
     keep = np.arange(len(h)) - firsts <= np.repeat(counts, counts) - size

@@ -33,7 +33,7 @@ from churnlens.llm.components import connected_components
 from churnlens.llm.hashing import NOT_SPACE, mix, shingles, texts, words
 from churnlens.llm.staging import Workspace
 
-CLASS_BITS = 18
+CLASS_BITS = 22
 SLICES = 64
 #: Prefix length up to which frequent shingles are indexed in pairs.
 PAIRED = 24

@@ -66,7 +66,7 @@ def runs(found: Words, size: int) -> np.ndarray:
     """Hash of the ``size`` words from every word on; runs that leave their text are 0."""
     h = found.hashes
     rolled = np.full(len(h), size, np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(h))):
         rolled[: len(h) - k] = mix(rolled[: len(h) - k] + h[k:])
     counts = np.diff(found.offsets)
     last = np.repeat(found.offsets[1:], counts) - size

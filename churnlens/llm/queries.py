@@ -33,8 +33,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = toxicity.fit(docs, table(spark, tables_dir, "labels"), ~held_out)
-    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return toxicity.with_score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -236,7 +236,7 @@ def repeated_stretches(docs: DataFrame, length: int = 200, keep_first: bool = Tr
 def covered(n: int, found: list[dict] | None, length: int) -> np.ndarray:
     """Mask of the bytes, out of ``n``, that the strings of one row of ``repeated_stretches`` cover."""
     change = np.zeros(n + 1, np.int64)
-    for run in found or ():
+    for run in () if found is None else found:
         if run["copied"] is None:
             starts, ends = np.array([run["first"]]), np.array([run["last"] + length])
         else:
@@ -247,10 +247,6 @@ def covered(n: int, found: list[dict] | None, length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _with_found(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    return docs.join(repeated_stretches(docs, length, keep_first), "doc_id", "left")
-
-
 def removal_report(docs: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
     """What removing repeated strings does to every text.
 
@@ -272,7 +268,8 @@ def removal_report(docs: DataFrame, length: int = 200, keep_first: bool = True)
             columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in schema.split(", ")])
 
-    return _with_found(docs.select(F.col("doc_id").cast("long"), "text"), length, keep_first).mapInArrow(cut, schema)
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    return docs.join(repeated_stretches(docs, length, keep_first), "doc_id", "left").mapInArrow(cut, schema)
 
 
 def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
@@ -291,4 +288,7 @@ def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
             out.append(t)
         return pd.Series(out, dtype=object)
 
-    return _with_found(docs, length, keep_first).withColumn("text", F.when(F.col("found").isNotNull(), cut("text", "found")).otherwise(F.col("text"))).select(docs.columns)
+    found = repeated_stretches(docs, length, keep_first)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row")).join(found, "doc_id", "left")
+    text = F.when(F.col("found").isNotNull(), cut("row.text", "found")).otherwise(F.col("row.text")).alias("text")
+    return rows.select(*(text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.staging import Workspace
@@ -208,20 +208,20 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, rows_p
     shared = shared_backoff(words, counts, workspace)
     model = compare_classes(list(counts.toPandas().itertuples(index=False, name=None)), shared)
     kept = docs.select("doc_id", "text").join(F.broadcast(sample.where("fold = 0").select("doc_id", "toxic")), "doc_id")
-    points = np.array([(r["score"], r["toxic"]) for r in with_score(kept, model).select("score", "toxic").collect()])
+    points = np.array([tuple(r) for r in kept.select(score(model), "toxic").collect()])
     if len(points):
-        score = np.clip(points[:, 0], 1e-12, 1 - 1e-12)
-        model.slope, model.intercept = logistic_curve(np.log(score / (1 - score)), points[:, 1])
+        raw = np.clip(points[:, 0], 1e-12, 1 - 1e-12)
+        model.slope, model.intercept = logistic_curve(np.log(raw / (1 - raw)), points[:, 1])
     workspace.remove("sample", "words", "counts", "grams")
     return model
 
 
-def with_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns of ``docs`` and ``score``, from 0 to 1, of every text, null and empty ones too."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def score(model: ToxicityModel, text: str = "text") -> Column:
+    """Toxicity from 0 to 1 of the whole text in a column; null and empty texts get that of a text without evidence."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def evidence(text: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.evidence(t) for t in text], dtype=float)
+    def evidence(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.evidence(t) for t in texts], dtype=float)
 
-    return docs.withColumn("score", 1 / (1 + F.exp(-(evidence("text") * model.slope + model.intercept))))
+    return 1 / (1 + F.exp(-(evidence(text) * model.slope + model.intercept)))

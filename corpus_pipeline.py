@@ -18,8 +18,7 @@ from churnlens.llm.staging import Workspace
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    scores = toxicity.with_score(docs, toxicity.fit(docs, table(spark, sf_dir, "labels")))
-    return scores.where("score < 0.5").select(docs.columns)
+    return docs.where(toxicity.score(toxicity.fit(docs, table(spark, sf_dir, "labels"))) < 0.5)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

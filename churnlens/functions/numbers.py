@@ -16,9 +16,20 @@ from pyspark.sql import functions as F
 MONEY_DECIMAL = "decimal(38,9)"
 
 
+# Amounts from here on are summed as doubles: a decimal sum could not hold many of them.
+LARGEST_EXACT = 1e15
+
+
 def exact_sum(x: Column) -> Column:
-    """Sum of a double column computed exactly on its 9-decimal values; null when no value."""
-    return F.sum(x.cast(MONEY_DECIMAL)).cast("double")
+    """Sum of a double column computed exactly on its 9-decimal values; null when no value.
+
+    Larger amounts than any real price (a damaged cell, say) are added as
+    doubles, so they count and cannot stop the job.
+    """
+    usual = F.abs(x) < LARGEST_EXACT
+    exact = F.sum(F.when(usual, x).cast(MONEY_DECIMAL)).cast("double")
+    rest = F.sum(F.when(~usual & ~F.isnan(x), x))
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
 
 
 def exact_avg(x: Column) -> Column:

@@ -25,7 +25,6 @@ from churnlens.functions import (
     nan_to_null,
     round_half_even,
 )
-from churnlens.functions.numbers import MONEY_DECIMAL
 from churnlens.rules import DEFAULT_RULES, NO_CURRENT_PRODUCTS, Rules
 
 def _has_customer():
@@ -236,13 +235,13 @@ def overview_kpis(cohort: DataFrame, as_of, rules: Rules = DEFAULT_RULES, keys:
     ``keys`` adds grouping columns, such as a saved-selection id, and
     ``as_of`` may then be a column constant within each key.
     """
-    value = F.when(F.col("is_current"), F.col("contract_value")).cast(MONEY_DECIMAL)
+    value = F.when(F.col("is_current"), F.col("contract_value"))
     per_customer = cohort.groupBy(*keys, "customer_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if("is_current").alias("n_current"),
         F.count_if("is_expiring").alias("n_expiring"),
         F.count_if("is_ended").alias("n_ended"),
-        F.sum(value).alias("value"),
+        exact_sum(value).alias("value"),
         F.bool_or("is_current").alias("active"),
         F.min("start_ts").alias("first_start"),
     )
@@ -255,7 +254,7 @@ def overview_kpis(cohort: DataFrame, as_of, rules: Rules = DEFAULT_RULES, keys:
         F.sum("n_current").alias("current"),
         F.sum("n_expiring").alias("expiring"),
         F.sum("n_ended").alias("ended"),
-        F.coalesce(F.sum("value").cast("double"), F.lit(0.0)).alias("current_revenue"),
+        F.coalesce(exact_sum(F.col("value")), F.lit(0.0)).alias("current_revenue"),
         F.coalesce(
             round_half_even(F.sum(days) / F.count(days) / F.lit(float(rules.days_per_month)), 1), F.lit(0.0)
         ).alias("average_tenure"),

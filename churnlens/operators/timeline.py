@@ -16,14 +16,11 @@ contracts ending in 9999 need no date arithmetic past the calendar's end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.rules import DEFAULT_RULES, Rules
 
-# Most evaluation dates broadcast to the histogram join.
-MAX_BROADCAST_DATES = 100_000
-
 
 def day_number(d: Column) -> Column:
     """Days since 1970-01-01 of a date or timestamp (its calendar day)."""
@@ -41,8 +38,10 @@ def interval_counts(intervals: DataFrame, dates: DataFrame, keys: list[str]) ->
 
     ``intervals`` has the ``keys`` and inclusive day numbers ``lo`` and ``hi``
     (empty when lo > hi). ``dates`` has one column ``day`` of day numbers.
-    Returns ``day``, the keys and ``n``, for keys with at least one event up
-    to that day. The dates side is size-checked and broadcast.
+    Returns ``day``, the keys and ``n`` for every distinct date and every key
+    that occurs. The dates join the events' histogram as rows without effect,
+    and one running sum per key answers all of them; both sides are bounded by
+    the calendar, however many dates or contracts there are.
     """
     events = intervals.where(F.col("lo") <= F.col("hi")).select(
         *keys,
@@ -52,11 +51,14 @@ def interval_counts(intervals: DataFrame, dates: DataFrame, keys: list[str]) ->
         )),
     )
     hist = events.groupBy(*keys, "event_day").agg(F.sum("delta").alias("delta"))
-    n_dates = dates.limit(MAX_BROADCAST_DATES + 1).count()
-    if n_dates > MAX_BROADCAST_DATES:
-        raise ValueError(f"at most {MAX_BROADCAST_DATES} evaluation dates are supported in one call")
-    joined = hist.join(F.broadcast(dates), F.col("event_day") <= F.col("day"))
-    return joined.groupBy("day", *keys).agg(F.sum("delta").cast("bigint").alias("n"))
+    known = hist.agg(F.collect_set(F.struct(*keys)).alias("known"))
+    asked = dates.select("day").distinct().crossJoin(known).select("day", F.inline("known"))
+    rows = hist.withColumn("asked", F.lit(False)).unionByName(
+        asked.select(*keys, F.col("day").alias("event_day"), F.lit(0).cast("bigint").alias("delta"), F.lit(True).alias("asked"))
+    )
+    up_to = Window.partitionBy(*keys).orderBy("event_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = rows.withColumn("n", F.sum("delta").over(up_to).cast("bigint")).where("asked")
+    return summed.select(F.col("event_day").alias("day"), *keys, "n")
 
 
 def last_medium_tenure_day(rules: Rules = DEFAULT_RULES) -> int:
@@ -99,7 +101,7 @@ def status_counts_at(contracts: DataFrame, dates: DataFrame, rules: Rules = DEFA
     Returns (as_of, status, contracts) for statuses with at least one contract;
     at each date the counts add up to the table's row count.
     """
-    day_dates = dates.select(F.col("as_of").cast("date").alias("as_of"), day_number(F.col("as_of")).alias("day"))
+    day_dates = dates.select(F.col("as_of").cast("date").alias("as_of"), day_number(F.col("as_of")).alias("day")).distinct()
     counts = interval_counts(status_intervals(contracts, rules), day_dates.select("day"), ["status"])
     total = contracts.agg(F.count(F.lit(1)).alias("total"))
     known = counts.groupBy("day").agg(F.sum("n").alias("known"))
@@ -109,7 +111,7 @@ def status_counts_at(contracts: DataFrame, dates: DataFrame, rules: Rules = DEFA
     return (
         counts.unionByName(inactive)
         .where(F.col("n") > 0)
-        .join(F.broadcast(day_dates), "day")
+        .join(day_dates, "day")
         .select("as_of", "status", F.col("n").alias("contracts"))
     )
 
@@ -143,14 +145,14 @@ def level_counts(windows: DataFrame, total: DataFrame, dates: DataFrame) -> Data
 
     ``total`` is one row with column ``total``; ``dates`` has ``as_of``.
     """
-    day_dates = dates.select(F.col("as_of").cast("date").alias("as_of"), day_number(F.col("as_of")).alias("day"))
+    day_dates = dates.select(F.col("as_of").cast("date").alias("as_of"), day_number(F.col("as_of")).alias("day")).distinct()
     counts = interval_counts(windows, day_dates.select("day"), ["window"])
     wide = counts.groupBy("day").agg(
         F.sum(F.when(F.col("window") == "not_high", F.col("n"))).alias("not_high"),
         F.sum(F.when(F.col("window") == "low", F.col("n"))).alias("low"),
     )
     return (
-        F.broadcast(day_dates).join(wide, "day", "left").crossJoin(total)
+        day_dates.join(wide, "day", "left").crossJoin(total)
         .select(
             "as_of", "total",
             (F.col("total") - F.coalesce("not_high", F.lit(0))).cast("bigint").alias("high"),

@@ -38,7 +38,7 @@ def customer_summary(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEF
         .groupBy("customer_id", "product")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(F.col("contract_value").cast("decimal(38,9)")).alias("value"),
+            exact_sum(F.col("contract_value")).alias("value"),
             F.min("start_ts").alias("first_start"),
             F.max("end_ts").alias("last_end"),
             F.min("risk_rank").alias("rank"),
@@ -48,7 +48,7 @@ def customer_summary(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEF
     return per_product.groupBy("customer_id").agg(
         F.sum("n").cast("bigint").alias("contracts"),
         F.count("product").cast("bigint").alias("products"),
-        F.coalesce(F.sum("value").cast("double"), F.lit(0.0)).alias("total_value"),
+        F.coalesce(exact_sum(F.col("value")), F.lit(0.0)).alias("total_value"),
         F.min("first_start").alias("first_start"),
         F.max("last_end").alias("last_end"),
         level_of_rank(F.min("rank")).alias("risk_level"),
@@ -303,14 +303,14 @@ def revenue_at_risk(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFA
         .groupBy("customer_id")
         .agg(
             F.min("risk_rank").alias("rank"),
-            F.sum(F.when(F.col("is_current"), F.col("contract_value")).cast("decimal(38,9)")).alias("value"),
+            exact_sum(F.when(F.col("is_current"), F.col("contract_value"))).alias("value"),
             F.count_if("is_current").alias("current"),
         )
     )
     return per_customer.groupBy(level_of_rank(F.col("rank")).alias("risk_level")).agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("current").cast("bigint").alias("current_contracts"),
-        F.coalesce(F.sum("value").cast("double"), F.lit(0.0)).alias("current_value"),
+        F.coalesce(exact_sum(F.col("value")), F.lit(0.0)).alias("current_value"),
     )
 
 

@@ -1,8 +1,9 @@
 """Readers for the stored tables the jobs start from.
 
 Each table is a parquet dataset named after the table inside a tables
-folder. Readers declare the schema they rely on, so a wrong file fails at
-plan time, and they leave projection and filters to Catalyst: a job that
+folder. Readers declare the columns they rely on and compare them with the
+file's own, so a wrong file fails at plan time with its name and the missing
+column. Headers may differ in case and surrounding spaces. Readers leave projection and filters to Catalyst: a job that
 reads two columns scans two columns.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUBSCRIPTIONS_SCHEMA = (
     "row_id bigint, customer_id bigint, customer_code string, customer_name string, product string, "
@@ -36,9 +38,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
-    """Read parquet table ``name`` with a declared schema."""
-    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+class TableError(ValueError):
+    """A stored table lacks a column that the jobs need."""
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: str, optional: tuple[str, ...] = ()) -> DataFrame:
+    """Read parquet table ``name``, check its columns and cast them to ``schema``.
+
+    An absent ``optional`` column is null; any other one is an error.
+    """
+    path = table_path(tables_dir, name)
+    df = spark.read.parquet(path)
+    own = {c.strip().lower(): c for c in df.columns}
+    wanted = [c.strip().rsplit(" ", 1) for c in schema.split(", ")]
+    if missing := [c for c, _ in wanted if c not in own and c not in optional]:
+        raise TableError(f"{path}: missing required column(s) {', '.join(missing)}")
+    columns = [df[f"`{own[c]}`"] if c in own else F.lit(None) for c, _ in wanted]
+    return df.select(*(x.cast(kind).alias(c) for x, (c, kind) in zip(columns, wanted)))
 
 
 def read_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +64,7 @@ def read_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw uploaded contract lines, every cell still text."""
-    return read_table(spark, tables_dir, "subscription_uploads", UPLOADS_SCHEMA)
+    return read_table(spark, tables_dir, "subscription_uploads", UPLOADS_SCHEMA, optional=("ultima_fecha_pago",))
 
 
 def read_models(spark: SparkSession, tables_dir: str) -> DataFrame:

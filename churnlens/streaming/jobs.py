@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.functions import month_end, nan_to_null
-from churnlens.functions.numbers import MONEY_DECIMAL
+from churnlens.functions.numbers import exact_sum
 from churnlens.operators.lifecycle import billed_months_expr, status_expr
 from churnlens.operators.risk import risk_columns
 from churnlens.rules import DEFAULT_RULES, Rules
@@ -97,8 +97,8 @@ def monthly_revenue_streams(
     price = nan_to_null(F.col("unit_price"))
     value = price * billed_months_expr(rules)
     sums = rows.groupBy("month_end").agg(
-        F.sum(value.cast(MONEY_DECIMAL)).alias("revenue"),
-        F.sum(price.cast(MONEY_DECIMAL)).alias("price_total"),
+        exact_sum(value).alias("revenue"),
+        exact_sum(price).alias("price_total"),
         F.count(price).alias("prices"),
     )
     q_sums = _start(sums, os.path.join(checkpoint, "sums"), "complete",

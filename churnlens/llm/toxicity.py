@@ -28,7 +28,7 @@ from churnlens.llm.staging import Workspace
 
 #: Longest context that the classes count, and that the shared model does.
 CONTEXT, SHARED = 9, 3
-#: Contexts that fewer labelled texts hold are left to the shared model.
+#: Contexts that fewer toxic texts hold are left to the shared model for both classes.
 LEAST_TEXTS = 3
 DISCOUNT = 0.75
 START, END = "\x02", "\x03"
@@ -124,9 +124,9 @@ def next_characters(words: DataFrame, longest: int) -> DataFrame:
 
 
 def class_counts(words: DataFrame) -> DataFrame:
-    """``next_characters`` of the labelled words, for contexts that at least ``LEAST_TEXTS`` texts hold."""
+    """``next_characters`` of the labelled words, for contexts that at least ``LEAST_TEXTS`` toxic texts hold."""
     grams = next_characters(words.where("toxic + ordinary > 0"), CONTEXT)
-    known = grams.groupBy("context").agg(F.sum(F.col("toxic") + F.col("ordinary")).alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
+    known = grams.groupBy("context").agg(F.sum("toxic").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
     return grams.join(known.select("context"), "context", "left_semi")
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
 from churnlens.llm.hashing import NOT_SPACE, mix, shingles, texts, words
-from churnlens.llm.staging import Workspace
+from churnlens.llm.staging import Workspace, likely_in
 
 CLASS_BITS = 22
 SLICES = 64
@@ -163,7 +163,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int, workspac
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where(likely_in(wanted, "doc_id")).join(wanted, "doc_id")
     sets = workspace.write(texts.mapInArrow(collect, "doc_id long, shingles array<long>, map binary"), "sets")
 
     def of(*columns: str) -> tuple[DataFrame, DataFrame]:

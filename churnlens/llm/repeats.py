@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.hashing import RangeHasher, texts
-from churnlens.llm.staging import Workspace
+from churnlens.llm.staging import Workspace, likely_in
 
 #: Bytes of an anchor.
 ANCHOR = 32
@@ -141,7 +141,7 @@ def _surroundings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in schema.split(", ")])
 
     by_text = places.groupBy("doc_id").agg(F.collect_list(F.struct("key", "around", "first", "last", "anchor")).alias("wanted"))
-    return docs.select("doc_id", "text").join(by_text, "doc_id").mapInArrow(read, schema)
+    return docs.select("doc_id", "text").where(likely_in(places.select("doc_id"), "doc_id")).join(by_text, "doc_id").mapInArrow(read, schema)
 
 
 def _sorted_in_tasks(around: DataFrame, length: int, keep_first: bool) -> DataFrame:
@@ -247,6 +247,14 @@ def covered(n: int, found: list[dict] | None, length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def with_found(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` with the column ``found`` of ``repeated_stretches``, null where nothing repeats; only texts with repeats are shuffled."""
+    likely = F.coalesce(likely_in(found.select("doc_id"), "doc_id"), F.lit(False))
+    marked = rows.withColumn("likely", likely)
+    untouched = marked.where(~F.col("likely")).drop("likely").withColumn("found", F.lit(None).cast(found.schema["found"].dataType))
+    return untouched.unionByName(marked.where("likely").drop("likely").join(found, "doc_id", "left"))
+
+
 def removal_report(docs: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
     """What removing repeated strings does to every text.
 
@@ -269,7 +277,7 @@ def removal_report(docs: DataFrame, length: int = 200, keep_first: bool = True)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in schema.split(", ")])
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return docs.join(repeated_stretches(docs, length, keep_first), "doc_id", "left").mapInArrow(cut, schema)
+    return with_found(docs, repeated_stretches(docs, length, keep_first)).mapInArrow(cut, schema)
 
 
 def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
@@ -289,6 +297,6 @@ def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
         return pd.Series(out, dtype=object)
 
     found = repeated_stretches(docs, length, keep_first)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row")).join(found, "doc_id", "left")
+    rows = with_found(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row")), found)
     text = F.when(F.col("found").isNotNull(), cut("row.text", "found")).otherwise(F.col("row.text")).alias("text")
     return rows.select(*(text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

@@ -279,6 +279,21 @@ EXPLAIN_SCORES_SQL = _explain_sql(
 )
 
 
+def _picked_features(spark: SparkSession, tables_dir: str, as_of: _dt.date, customer_name: str | None,
+                     customer_code: str | None, rules: Rules) -> DataFrame:
+    """Complete customers of a selection with features from the picked rows only."""
+    picked = filters.filter_customer(contracts(spark, tables_dir), customer_name, customer_code)
+    return feat.complete(feat.customer_features(with_lifecycle(picked, as_of, rules))).select("customer_id", *FEATURES)
+
+
+def explain_selection(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF, model_id: str | None = None,
+                      customer_name: str | None = None, customer_code: str | None = None,
+                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Explain the frozen-model score of the picked customers, from the picked rows only."""
+    features = _picked_features(spark, tables_dir, as_of, customer_name, customer_code, rules)
+    return model.explain(features, pick_models(read_models(spark, tables_dir), model_id)).drop("model_id")
+
+
 @dataclass
 class FittedRun:
     """A fitted churn model with the data it was fitted on."""
@@ -346,6 +361,14 @@ def score_selection_fitted(spark: SparkSession, tables_dir: str, as_of: _dt.date
     )
 
 
+def explain_selection_fitted(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF,
+                             customer_name: str | None = None, customer_code: str | None = None, seed: int = 42,
+                             rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Explain the fitted model's score of the picked customers, from the picked rows only."""
+    features = _picked_features(spark, tables_dir, as_of, customer_name, customer_code, rules)
+    return model.explain(features, fit_run(spark, tables_dir, as_of, seed, rules).model_row).drop("model_id")
+
+
 def prediction_outputs(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF, seed: int = 42,
                        rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """Every table of the prediction page over one fitted run.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ CASES = [
     (jobs.evaluate_auc_frozen, jobs.EVALUATE_AUC_FROZEN_SQL),
     (jobs.score_selection, jobs.SCORE_SELECTION_SQL),
     (jobs.explain_scores, jobs.EXPLAIN_SCORES_SQL),
+    (jobs.explain_selection, jobs.EXPLAIN_SCORES_SQL),
 ]
 
 
@@ -113,3 +116,22 @@ def test_auc_counts_ties_as_half(spark):
     scored = spark.createDataFrame(rows, "model_id string, probability double, churn int")
     # pairs (pos, neg): (0.5,0.5)=0.5, (0.5,0.1)=1, (0.9,0.5)=1, (0.9,0.1)=1 -> 3.5 / 4
     assert grouped_auc(scored, "model_id").first().auc == 0.875
+
+
+def test_selection_is_explained_from_the_picked_rows(spark, small_dir, tmp_path):
+    """Two customers share a name; one has a second contract under another name, which must not count."""
+    from churnlens.sources.tables import SUBSCRIPTIONS_SCHEMA
+
+    day = lambda d: dt.datetime(2025, 1, 1) + dt.timedelta(days=d)
+    rows = [
+        (1, 1, "A", "Ana", "p", 10.0, 2, day(0), day(300), day(0)),
+        (2, 1, "A", "Ana Maria", "p", 90.0, 7, day(0), day(200), day(0)),
+        (3, 2, "B", "Ana", "p", 20.0, 1, day(0), day(400), day(0)),
+    ]
+    spark.createDataFrame(rows, SUBSCRIPTIONS_SCHEMA).write.parquet(str(tmp_path / "subscriptions.parquet"))
+    spark.read.parquet(f"{small_dir}/churn_models.parquet").write.parquet(str(tmp_path / "churn_models.parquet"))
+    got = jobs.explain_selection(spark, str(tmp_path), customer_name="Ana").collect()
+    value = {(r["customer_id"], r["feature"]): r["value"] for r in got}
+    assert len(got) == 8 and value[1, "avg_unit_price"] == 10.0 and value[1, "total_devices"] == 2 and value[2, "avg_unit_price"] == 20.0
+    assert all(r["contribution"] == r["value"] * r["coefficient"] for r in got)
+    assert jobs.explain_selection(spark, str(tmp_path), customer_name="nobody").count() == 0

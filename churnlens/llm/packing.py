@@ -205,7 +205,7 @@ def best_fit(left: dict[int, int], capacity: int) -> list[tuple[dict[int, int],
     return out
 
 
-def ranked(pieces: DataFrame, workspace: Workspace) -> DataFrame:
+def ranked(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, a frequent length in many tasks at once.
 
     Pieces are numbered inside hashed groups of their length, and the groups'
@@ -241,7 +241,7 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_length: int = 2048, end_
             yield batch.drop(columns="rank").assign(sequence_id=sequence, offset=offset)
 
     return (
-        ranked(pieces, workspace)
+        ranked(pieces)
         .select("doc_id", "piece", "start", "length", "ids_crc32", "rank")
         .mapInPandas(place, PIECES + ", sequence_id long, offset long")
     )

@@ -19,7 +19,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ ANCHOR = 32
 #: Surroundings of one anchor that a single task sorts; anchors with more are settled by a shuffle of their stretches.
 SORTED_TOGETHER = 20_000
 #: Bytes sorted in one array.
-SORT_BYTES = 1 << 23
+SORT_BYTES = 1 << 21
 _PLACE = (1 << 31) - 1
 _OFFSET = np.uint64(0x9E3779B97F4A7C15)
 _ANCHORS = "doc_id long, first int, last int, anchor int, key long, around long"
@@ -130,9 +129,9 @@ def _surroundings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("wanted").to_pylist()):
+            for doc_id, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("wanted")):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-                for w in wanted:
+                for w in wanted.as_py():
                     part = data[w["first"] : w["last"] + length]
                     if len(part) and surroundings_hash(part, w["anchor"] - w["first"]) == w["around"]:
                         rows.append((w["key"], w["around"], doc_id, w["first"], w["anchor"], part.tobytes()))
@@ -236,7 +235,7 @@ def repeated_stretches(docs: DataFrame, length: int = 200, keep_first: bool = Tr
 def covered(n: int, found: list[dict] | None, length: int) -> np.ndarray:
     """Mask of the bytes, out of ``n``, that the strings of one row of ``repeated_stretches`` cover."""
     change = np.zeros(n + 1, np.int64)
-    for run in () if found is None else found:
+    for run in found or ():
         if run["copied"] is None:
             starts, ends = np.array([run["first"]]), np.array([run["last"] + length])
         else:
@@ -267,9 +266,9 @@ def removal_report(docs: DataFrame, length: int = 200, keep_first: bool = True)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("found").to_pylist()):
+            for doc_id, text, found in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("found")):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-                gone = covered(len(data), found, length)
+                gone = covered(len(data), found.as_py(), length)
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 rows.append((doc_id, len(data), int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
             kinds = (pa.int64(),) * 4 + (pa.string(),)
@@ -286,17 +285,19 @@ def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
     A character cut in two goes whole. Null texts stay null.
     """
 
-    @F.pandas_udf("string")
-    def cut(text: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for t, f in zip(text, found):
-            if t and f is not None:
-                data = np.frombuffer(t.encode(), np.uint8)
-                t = data[~covered(len(data), f, length)].tobytes().decode(errors="ignore")
-            out.append(t)
-        return pd.Series(out, dtype=object)
-
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, texts = batch.column("row"), []
+            for text, found in zip(rows.field("text"), batch.column("found")):
+                text = text.as_py()
+                if text and found.is_valid:
+                    data = np.frombuffer(text.encode(), np.uint8)
+                    text = data[~covered(len(data), found.as_py(), length)].tobytes().decode(errors="ignore")
+                texts.append(text)
+            columns = [pa.array(texts, pa.string()) if f.name == "text" else rows.field(i) for i, f in enumerate(rows.type)]
+            yield pa.RecordBatch.from_arrays(columns, docs_columns)
+
+    docs_columns = docs.columns
     found = repeated_stretches(docs, length, keep_first)
     rows = with_found(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row")), found)
-    text = F.when(F.col("found").isNotNull(), cut("row.text", "found")).otherwise(F.col("row.text")).alias("text")
-    return rows.select(*(text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    return rows.select("row", "found").mapInArrow(cut, docs.schema)

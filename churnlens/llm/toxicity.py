@@ -16,8 +16,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,7 @@ from churnlens.llm.staging import Workspace
 #: Longest context that the classes count, and that the shared model does.
 CONTEXT, SHARED = 9, 3
 #: Contexts that fewer toxic texts hold are left to the shared model for both classes.
-LEAST_TEXTS = 3
+LEAST_TEXTS = 4
 DISCOUNT = 0.75
 START, END = "\x02", "\x03"
 WORD = re.compile(r"\w+")
@@ -41,8 +43,8 @@ WORDS_HELD = 500_000
 class ToxicityModel:
     """Log-likelihood differences of the next character after a context, and the curve to a probability."""
 
-    #: (context, next character) -> difference, where at least one class has seen the context.
-    seen: dict[str, dict[str, float]]
+    #: Context and next character on end -> difference, where toxic texts hold the context.
+    seen: dict[str, float]
     #: context -> difference of the shares that the classes leave to the shared model.
     left: dict[str, float]
     slope: float = 1.0
@@ -53,10 +55,8 @@ class ToxicityModel:
         """Log-likelihood of the word among toxic texts less that among ordinary ones."""
         total, context = 0.0, START
         for nxt in word + END:
-            after = self.seen.get(context)
-            if after is not None:
-                value = after.get(nxt)
-                total += self.left[context] if value is None else value
+            value = self.seen.get(context + nxt)
+            total += self.left.get(context, 0.0) if value is None else value
             context = (context + nxt)[-CONTEXT:]
         return total
 
@@ -148,8 +148,11 @@ def shared_backoff(words: DataFrame, contexts: DataFrame, workspace: Workspace)
     return out
 
 
-def compare_classes(counts: list[tuple[str, str, int, int]], shared: dict[str, dict[str, int]]) -> ToxicityModel:
-    """Interpolated Kneser-Ney estimates of both classes over one shared backoff, as differences of logarithms."""
+def compare_classes(counts: Iterable[tuple[str, str, int, int]], shared: dict[str, dict[str, int]]) -> ToxicityModel:
+    """Interpolated Kneser-Ney estimates of both classes over one shared backoff, as differences of logarithms.
+
+    ``counts`` (context, next character, toxic, ordinary) come ordered by context.
+    """
     totals = {context: sum(after.values()) for context, after in shared.items()}
     unseen = 1 / (len(shared.get("", {})) + 1)
 
@@ -161,19 +164,16 @@ def compare_classes(counts: list[tuple[str, str, int, int]], shared: dict[str, d
         n, kinds = totals[context], len(after)
         return (max(after.get(nxt, 0) - DISCOUNT, 0) + DISCOUNT * kinds * below) / n
 
-    by_context: dict[str, list[tuple[str, int, int]]] = {}
-    for context, nxt, toxic, ordinary in counts:
-        by_context.setdefault(context, []).append((nxt, toxic, ordinary))
     seen, left = {}, {}
-    for context, after in by_context.items():
-        sums = [sum(row[k] for row in after) for k in (1, 2)]
-        free = [DISCOUNT * sum(row[k] > 0 for row in after) / s if s else 1.0 for k, s in zip((1, 2), sums)]
+    for context, rows in groupby(counts, itemgetter(0)):
+        after = list(rows)
+        sums = [sum(row[k] for row in after) for k in (2, 3)]
+        free = [DISCOUNT * sum(row[k] > 0 for row in after) / s if s else 1.0 for k, s in zip((2, 3), sums)]
         left[context] = math.log(free[0] / free[1])
-        seen[context] = {}
         for row in after:
-            below = backoff(context[1:][-SHARED:], row[0])
-            p = [max(row[k] - DISCOUNT, 0) / s + f * below if s else below for k, s, f in zip((1, 2), sums, free)]
-            seen[context][row[0]] = math.log(p[0] / p[1])
+            below = backoff(context[1:][-SHARED:], row[1])
+            p = [max(row[k] - DISCOUNT, 0) / s + f * below if s else below for k, s, f in zip((2, 3), sums, free)]
+            seen[context + row[1]] = math.log(p[0] / p[1])
     return ToxicityModel(seen, left)
 
 
@@ -206,7 +206,9 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, rows_p
     words = workspace.write(word_counts(docs, sample), "words")
     counts = workspace.write(class_counts(words), "counts")
     shared = shared_backoff(words, counts, workspace)
-    model = compare_classes(list(counts.toPandas().itertuples(index=False, name=None)), shared)
+    ordered = counts.orderBy("context", "next").toPandas()
+    model = compare_classes(zip(*(ordered[c] for c in ("context", "next", "toxic", "ordinary"))), shared)
+    del ordered, shared
     kept = docs.select("doc_id", "text").join(F.broadcast(sample.where("fold = 0").select("doc_id", "toxic")), "doc_id")
     points = np.array([tuple(r) for r in kept.select(score(model), "toxic").collect()])
     if len(points):

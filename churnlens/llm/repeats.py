@@ -107,15 +107,24 @@ def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
     return rank
 
 
-def repeated_starts(stretches: list[np.ndarray], length: int, keep_first: bool) -> list[np.ndarray]:
-    """For byte strings in corpus order, the starts of their ``length``-byte stretches with an earlier (or any other) copy."""
+def repeated_starts(stretches: list[np.ndarray], length: int, keep_first: bool, holders: np.ndarray | None = None) -> list[np.ndarray]:
+    """For byte strings in corpus order, the starts of their ``length``-byte stretches with an earlier (or any other) copy.
+
+    ``holders`` has the smallest and largest id of the texts that hold each
+    string; with it, only stretches that different texts hold are found.
+    """
     at = np.concatenate(([0], np.cumsum([len(s) for s in stretches])))
     rank = suffix_order(np.concatenate(stretches), length)
     starts = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(at[:-1], at[1:])])
     order = starts[np.argsort(rank[starts], kind="stable")]
     shares = rank[order[1:]] == rank[order[:-1]]
     copied = np.concatenate(([False], shares))
-    if not keep_first:
+    if holders is not None and len(order):
+        group = np.flatnonzero(~copied)
+        lowest, highest = np.repeat(holders, np.diff(at), axis=0)[order].T
+        differ = np.minimum.reduceat(lowest, group) != np.maximum.reduceat(highest, group)
+        copied = np.repeat(differ, np.diff(np.append(group, len(order))))
+    elif not keep_first:
         copied[:-1] |= shares
     found = np.zeros(len(rank), bool)
     found[order[copied]] = True
@@ -143,20 +152,22 @@ def _surroundings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").where(likely_in(places.select("doc_id"), "doc_id")).join(by_text, "doc_id").mapInArrow(read, schema)
 
 
-def _sorted_in_tasks(around: DataFrame, length: int, keep_first: bool) -> DataFrame:
+def _sorted_in_tasks(around: DataFrame, length: int, keep_first: bool, across: bool) -> DataFrame:
     """Copied starts within surroundings, all surroundings of an anchor in one suffix array."""
+    columns = ["key", "around", "bytes", *(("doc_id", "latest") if across else ())]
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         size = 0
 
         def flush(rows: list[tuple]) -> pa.RecordBatch:
-            found = repeated_starts([np.frombuffer(r[2], np.uint8) for r in rows], length, keep_first) if rows else []
-            columns = [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array(found, pa.list_(pa.int32()))]
-            return pa.RecordBatch.from_arrays(columns, ["key", "around", "copied"])
+            holders = np.array([r[3:] for r in rows], np.int64) if across else None
+            found = repeated_starts([np.frombuffer(r[2], np.uint8) for r in rows], length, keep_first, holders) if rows else []
+            settled = [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()), pa.array(found, pa.list_(pa.int32()))]
+            return pa.RecordBatch.from_arrays(settled, ["key", "around", "copied"])
 
         for batch in batches:
-            for row in zip(batch.column("key").to_pylist(), batch.column("around").to_pylist(), batch.column("bytes").to_pylist()):
+            for row in zip(*(batch.column(c).to_pylist() for c in columns)):
                 if held and row[:2] == held[-1][:2]:
                     continue
                 if size > SORT_BYTES and row[0] != held[-1][0]:
@@ -166,63 +177,71 @@ def _sorted_in_tasks(around: DataFrame, length: int, keep_first: bool) -> DataFr
                 size += len(row[2])
         yield flush(held)
 
-    return around.repartition("key").sortWithinPartitions("key", "doc_id", "first").select("key", "around", "bytes").mapInArrow(settle, _COPIED)
+    return around.repartition("key").sortWithinPartitions("key", "doc_id", "first").select(columns).mapInArrow(settle, _COPIED)
 
 
-def _settled_by_shuffle(around: DataFrame, length: int, keep_first: bool) -> DataFrame:
+def _settled_by_shuffle(around: DataFrame, length: int, keep_first: bool, across: bool) -> DataFrame:
     """The same for anchors with very many surroundings: equal stretches meet by their hash and are combined before they travel."""
 
+    held = {"key": "long", "around": "long", "doc_id": "long", "first": "int", "anchor": "int", **({"latest": "long"} if across else {})}
+
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = [RangeHasher(np.frombuffer(b, np.uint8)).windows(length).view(np.int64) for b in batch.column("bytes").to_pylist()]
-            kept = [batch.column(c) for c in ("key", "around", "doc_id", "first", "anchor")]
+            kept = [batch.column(c) for c in held]
             hashes.append(np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(hashes[:-1], pa.list_(pa.int64()))], ["key", "around", "doc_id", "first", "anchor", "hashes"])
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(hashes[:-1], pa.list_(pa.int64()))], [*held, "hashes"])
 
     each = (
         around.dropDuplicates(["key", "around"])
-        .mapInArrow(stretches, "key long, around long, doc_id long, first int, anchor int, hashes array<long>")
-        .select("key", "around", "doc_id", "first", "anchor", F.posexplode("hashes").alias("start", "hash"))
+        .mapInArrow(stretches, ", ".join(f"{c} {t}" for c, t in held.items()) + ", hashes array<long>")
+        .select(*held, F.posexplode("hashes").alias("start", "hash"))
         .withColumn("before", F.col("anchor") - F.col("first") - F.col("start"))
         .withColumn("place", F.struct("doc_id", (F.col("first") + F.col("start")).alias("at")))
     )
     same = ["key", "before", "hash"]
-    met = each.groupBy(*same).agg(F.count("*").alias("copies"), F.min("place").alias("earliest")).where("copies > 1")
+    if across:
+        met = each.groupBy(*same).agg(F.min("doc_id").alias("low"), F.max("latest").alias("high")).where("low != high").select(same)
+    else:
+        met = each.groupBy(*same).agg(F.count("*").alias("copies"), F.min("place").alias("earliest")).where("copies > 1")
     copied = each.join(met, same)
-    if keep_first:
+    if keep_first and not across:
         copied = copied.where(F.col("place") != F.col("earliest"))
     return copied.groupBy("key", "around").agg(F.collect_list("start").alias("copied"))
 
 
-def repeated_stretches(docs: DataFrame, length: int = 200, keep_first: bool = True, sorted_together: int = SORTED_TOGETHER) -> DataFrame:
+def repeated_stretches(docs: DataFrame, length: int = 200, keep_first: bool = True, sorted_together: int = SORTED_TOGETHER, across: bool = False) -> DataFrame:
     """Where texts hold ``length``-byte strings that also start elsewhere in the corpus.
 
     One row per text with any: ``doc_id`` and ``found``, an array of ``first``,
     ``last`` and ``copied``. Strings starting from ``first`` to ``last`` are
     copies; if ``copied`` is set, only those that many bytes after ``first``.
     With ``keep_first`` the earliest occurrence, by ``doc_id`` and position, is
-    not a copy.
+    not a copy. With ``across``, strings count only if texts with different
+    ``doc_id`` hold them, and then at all their places.
     """
+    latest = ["latest"] if across else []
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     workspace = Workspace(docs.sparkSession, "repeats")
     anchors = workspace.write(_anchors(docs, length), "anchors")
-    blocks = anchors.groupBy("key", "around").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "last", "anchor")).alias("earliest"))
+    earliest = F.min(F.struct("doc_id", "first", "last", "anchor")).alias("earliest")
+    blocks = anchors.groupBy("key", "around").agg(F.count("*").alias("copies"), earliest, *(F.max("doc_id").alias(c) for c in latest))
     blocks = workspace.write(blocks, "blocks")
     keys = blocks.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("copies").alias("places")).where("places > 1")
     blocks = workspace.write(blocks.join(keys.drop("places"), "key"), "repeated")
 
-    unsettled = blocks.where("kinds > 1").select("key", "around", "earliest.*", "kinds")
-    around = workspace.write(_surroundings(docs, unsettled, length).join(unsettled.select("key", "around", "kinds"), ["key", "around"]), "around")
+    unsettled = blocks.where("kinds > 1").select("key", "around", "earliest.*", "kinds", *latest)
+    around = workspace.write(_surroundings(docs, unsettled, length).join(unsettled.select("key", "around", "kinds", *latest), ["key", "around"]), "around")
     few, many = around.where(F.col("kinds") <= sorted_together), around.where(F.col("kinds") > sorted_together)
-    settled = _sorted_in_tasks(few, length, keep_first)
+    settled = _sorted_in_tasks(few, length, keep_first, across)
     if not many.isEmpty():
-        settled = settled.unionAll(_settled_by_shuffle(many, length, keep_first))
+        settled = settled.unionAll(_settled_by_shuffle(many, length, keep_first, across))
     settled = workspace.write(settled, "settled")
 
-    known = blocks.select("key", "around", "copies", "earliest").join(settled, ["key", "around"], "left")
+    known = blocks.select("key", "around", "copies", "earliest", *latest).join(settled, ["key", "around"], "left")
     placed = anchors.join(known, ["key", "around"])
-    whole = F.col("copies") > 1
-    if keep_first:
+    whole = F.col("earliest.doc_id") != F.col("latest") if across else F.col("copies") > 1
+    if keep_first and not across:
         whole &= F.struct("doc_id", "first", "last", "anchor") != F.col("earliest")
     some = F.size(F.coalesce("copied", F.array().cast("array<int>"))) > 0
     found = F.struct("first", "last", F.when(~whole, F.col("copied")).alias("copied"))

@@ -111,6 +111,18 @@ def test_much_repeated_anchors_give_the_same_result(make_docs):
         assert found[0] == found[1]
 
 
+@pytest.mark.parametrize("limit", [1, 10_000])
+def test_strings_that_different_texts_share_match_brute_force(make_docs, limit):
+    texts = repeated_texts() + ["y" * 90, "A line that one text holds twice. " * 2]
+    data = [(t or "").encode() for t in texts]
+    holders = Counter(part for d in data for part in {d[i : i + 30] for i in range(len(d) - 29)})
+    rows = repeats.repeated_stretches(make_docs(texts), 30, sorted_together=limit, across=True).collect()
+    found = {r["doc_id"]: r["found"] for r in rows}
+    for doc_id, d in enumerate(data):
+        shared = {j for i in range(len(d) - 29) if holders[d[i : i + 30]] > 1 for j in range(i, i + 30)}
+        assert set(repeats.covered(len(d), found.get(doc_id), 30).nonzero()[0].tolist()) == shared
+
+
 def test_cut_texts_keep_other_columns(make_docs):
     passage = "é0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHI"
     docs = make_docs([passage + "one", "two" + passage, None, ""])

@@ -29,6 +29,18 @@ def test_boilerplate_of_a_host_goes_and_unique_runs_stay(spark):
     assert [r["text"] for r in got] == [own[0], own[1], f"{notice}\n{own[2]}"]
 
 
+def test_copies_of_a_page_and_its_own_repeated_lines_stay(spark):
+    notice = "all of our pages carry this long line about the rules of the house"
+    line = "one row of the table that says the same thing more than once"
+    first, second = f"{line}\nwhat the first page says\n{line}", "what the second page says"
+    html = lambda text: "<body>" + "".join(f"<div>{x}</div>" for x in [notice, *text.split("\n")]) + "</body>"
+    rows = [(1, "http://a.example/1", html(first)), (2, "http://a.example/copy", html(first)), (3, "http://a.example/3", html(second))]
+    schema = "page_id long, url string, html string"
+    read = lambda some: {r["page_id"]: r["text"] for r in pages.main_text(spark.createDataFrame(some, schema)).collect()}
+    assert read(rows) == {1: first, 2: first, 3: second}
+    assert read(rows[:2]) == {1: f"{notice}\n{first}", 2: f"{notice}\n{first}"}
+
+
 def test_chat_trees_share_beginnings_and_read_back(spark, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     # Made-up turns, some of which imitate the marks of the format.

@@ -20,6 +20,17 @@ def test_marked_articles(spark):
     assert [tuple(r) for r in got] == [(1, "http://a/1", "Big & bold\none two\nthree", 24), (2, None, "", 0), (3, "http://a/3", "", 0)]
 
 
+def test_elements_around_the_article_are_no_furniture():
+    article = "<article><p>the text</p><div class='comments'><article>a comment longer than the text</article></div></article>"
+    around = ['<div class="layout has-sidebar">', '<div class="post no-comments">', '<div id="page" class="layout sidebar">', "<form id=f>", '<div class="overflow-hidden">']
+    for wrapper in around:
+        assert pages.page_blocks(f"<nav>menu</nav>{wrapper}<p>by us</p>{article}</{wrapper[1:5].strip()}><footer>end</footer>") == (["the text"], True)
+    assert pages.page_blocks(f"<main><h1>big</h1><div class=widget>{article}</div></main>")[0] == ["big", "the text"]
+    assert pages.page_blocks('<div class="layout has-sidebar"><p>the text</p><div class="sidebar">news</div></div>') == (["the text"], False)
+    assert pages.page_blocks(f"{article}<aside><article>another text, and a longer one</article></aside>") == (["the text"], True)
+    assert pages.page_blocks("<p>the text of a page without marks</p><aside><article>other</article></aside>") == (["the text of a page without marks"], False)
+
+
 def test_boilerplate_of_a_host_goes_and_unique_runs_stay(spark):
     notice = "all of our pages carry this long line about the rules of the house"
     page = lambda host, n: (n, f"http://{host}/{n}", f"<body><div>{notice}</div><div>{'x' * n} is what this page says</div></body>")

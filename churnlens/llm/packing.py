@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from unicodedata import is_normalized
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,8 +129,10 @@ def best_combination(values: np.ndarray, lengths: np.ndarray, capacity: int) ->
     used: dict[int, int] = {}
     room = capacity
     while room and choice[room]:
-        used[int(choice[room])] = used.get(int(choice[room]), 0) + 1
-        room -= int(choice[room])
+        pick = int(choice[room])
+        if worth[pick]:  # any other choice is room that stays empty
+            used[pick] = used.get(pick, 0) + 1
+        room -= pick
     return used
 
 
@@ -235,13 +236,13 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_length: int = 2048, end_
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most sequence_length rows
     plan = plan_packing(histogram, sequence_length)
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sequence, offset = plan.place(batch["length"].to_numpy(), batch["rank"].to_numpy())
-            yield batch.drop(columns="rank").assign(sequence_id=sequence, offset=offset)
+            sequence, offset = plan.place(batch.column("length").to_numpy(), batch.column("rank").to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(offset)], [*batch.schema.names[:-1], "sequence_id", "offset"])
 
     return (
         ranked(pieces)
         .select("doc_id", "piece", "start", "length", "ids_crc32", "rank")
-        .mapInPandas(place, PIECES + ", sequence_id long, offset long")
+        .mapInArrow(place, PIECES + ", sequence_id long, offset long")
     )

@@ -3,38 +3,74 @@
 ``STAGES`` lists the steps in order. Each takes the session, the documents left
 by the step before and the folder of the other tables, and returns the
 documents that stay, with the same columns; the last returns the packed
-pieces. ``run`` applies all of them to the ``documents`` table, every result
+pieces. Ids may be missing or stand on several rows: texts are then told apart by
+``with_text_ids``. ``run`` applies all of them to the ``documents`` table, every result
 written as Parquet to shared storage and read again by the next step.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.llm import decontaminate, jaccard, packing, repeats, toxicity
 from churnlens.llm.queries import table, tokenizer
 from churnlens.llm.staging import Workspace
 
 
+def ids_repeat(docs: DataFrame) -> bool:
+    """Whether any ``doc_id`` stands on several rows; missing ones don't count."""
+    return not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
+def with_text_ids(docs: DataFrame, repeat: bool) -> DataFrame:
+    """``docs`` with a ``doc_id`` on every row that no different text shares; ``given_id`` has the original.
+
+    Missing ids become a hash of the text. If ids ``repeat``, all become a hash
+    of id and text, so only rows equal in both share one.
+    """
+    own = F.xxhash64("doc_id", "text") if repeat else F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    return docs.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", own)
+
+
+def with_given_ids(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of ``with_text_ids`` with their original ``doc_id``."""
+    return docs.withColumn("doc_id", F.col("given_id")).select(columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     return docs.where(toxicity.score(toxicity.fit(docs, table(spark, sf_dir, "labels"))) < 0.5)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group (five-word shingles, 80% similar)."""
-    groups = jaccard.near_duplicates(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each near-duplicate group (five-word shingles, 80% similar).
+
+    All rows without ``doc_id`` stay. Of rows with the same ``doc_id`` and text
+    one stays; different texts under one ``doc_id`` are different documents.
+    """
+    repeat = ids_repeat(docs)
+    named = with_text_ids(docs.where("doc_id is not null"), repeat)
+    groups = jaccard.near_duplicates(named, size=5, percent=80).select("doc_id", "component_id")
+    if repeat:
+        groups = groups.join(named.select("doc_id", "given_id").distinct(), "doc_id")
+        first = groups.groupBy("component_id").agg(F.min(F.struct("given_id", "doc_id")).alias("first")).select("first.doc_id")
+        named = named.dropDuplicates(["doc_id"])
+    else:
+        first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return with_given_ids(named.join(first, "doc_id", "left_semi"), docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with later copies of 200-byte strings cut out of their texts."""
-    return repeats.without_repeats(docs, length=200, keep_first=True)
+    texts = with_text_ids(docs, ids_repeat(docs))
+    return with_given_ids(repeats.without_repeats(texts, length=200, keep_first=True), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return decontaminate.without_items(docs, table(spark, sf_dir, "benchmark"))
+    texts = with_text_ids(docs, ids_repeat(docs))
+    return with_given_ids(decontaminate.without_items(texts, table(spark, sf_dir, "benchmark")), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

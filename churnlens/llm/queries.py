@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import decontaminate, jaccard, licenses, packing, pages, repeats, toxicity, vectors
+from churnlens.llm import decontaminate, jaccard, licenses, packing, pages, repeats, search, toxicity, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,8 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     return pages.main_text(table(spark, tables_dir, "pages"))
+
+
+def item_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best."""
+    return search.ranked_search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=20)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import decontaminate, jaccard, licenses, packing, pages, repeats, search, toxicity, vectors
+from churnlens.llm import decontaminate, jaccard, language_model, licenses, packing, pages, repeats, search, toxicity, vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents that fit each benchmark item best."""
     return search.ranked_search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=20)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is to a model of the corpus, learned without a hashed seventh that stays for measuring."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(table(spark, tables_dir, "documents"), held_out, tokenizer("byte_bpe_50k.json"), end_id=50_256)

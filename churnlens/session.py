@@ -9,6 +9,7 @@ locally checkpointed copy.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 import tempfile
@@ -56,3 +57,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for ``name`` under the checkpoint folder (not created)."""
     return os.path.join(checkpoint_dir(spark), "churnlens", f"{name}-{uuid.uuid4().hex}")
+
+
+def output_path(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Where a job publishes ``name`` when the caller doesn't say, the same in every session.
+
+    Below ``spark.churnlens.output.dir``, or the session's warehouse folder if
+    that is unset. Results from different table folders are kept apart.
+    """
+    root = spark.conf.get("spark.churnlens.output.dir", None) or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "churnlens")
+    source = hashlib.md5(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    return os.path.join(root, f"{name}-{source}")

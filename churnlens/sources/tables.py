@@ -31,6 +31,7 @@ REQUESTS_SCHEMA = (
     "request_id bigint, as_of date, year int, month int, validity string, customer_name string, "
     "customer_code string, risk_levels array<string>"
 )
+FILES_SCHEMA = "file_id bigint, file_name string, received_at timestamp_ntz, content binary"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -75,3 +76,8 @@ def read_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved dashboard selections."""
     return read_table(spark, tables_dir, "report_requests", REQUESTS_SCHEMA)
+
+
+def read_contract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole contract files as delivered, one per row."""
+    return read_table(spark, tables_dir, "contract_files", FILES_SCHEMA)

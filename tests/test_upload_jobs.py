@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from churnlens.plans import uploads as jobs
 from churnlens.plans.common import render_sql
 from churnlens.sources.uploads import UploadError, coerce_dates, normalize_columns, type_contract_lines
+from churnlens.sources.versions import latest_version, publish, published
 from sqlcheck import assert_same
 
 CASES = [
@@ -224,9 +225,14 @@ def test_workbook_dates_in_the_1904_system(spark, tmp_path):
     assert row.start_ts == dt.datetime(2025, 1, 1, 12, 0) and row.end_ts is None
 
 
-def test_replace_by_file_refuses_an_unfinished_table(spark, small_dir, tmp_path):
+def test_a_broken_run_leaves_the_stored_table(spark, small_dir, odd_dir, tmp_path):
     target = str(tmp_path / "by_file")
-    jobs.upload_replace_by_file(spark, small_dir, target)
-    os.remove(os.path.join(target, "_SUCCESS"))
-    with pytest.raises(UploadError, match="did not finish"):
-        jobs.upload_replace_by_file(spark, small_dir, target)
+    before = sorted(map(tuple, jobs.upload_replace_by_file(spark, small_dir, target).collect()))
+    fails = F.when(F.col("line_id") >= 0, F.raise_error(F.lit("cut off"))).cast("string")
+    with pytest.raises(Exception, match="cut off"):
+        publish(spark, target, {"contracts": jobs.typed_upload_lines(spark, odd_dir).withColumn("product", fails)})
+    session = spark.newSession()
+    assert sorted(map(tuple, published(session, target, "contracts").collect())) == before
+    assert published(session, str(tmp_path / "none"), "contracts") is None
+    jobs.contract_upload_ingest(spark, odd_dir, target)
+    assert latest_version(session, target)[0] == 2

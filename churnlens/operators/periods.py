@@ -111,3 +111,39 @@ def revenue_bridge(contracts: DataFrame, first_month: int, last_month: int) -> D
     closing = F.sum("net").over(Window.orderBy("month"))  # one row per month of the calendar
     return every.withColumn("closing", closing).withColumn("opening", F.col("closing") - F.col("net")).where(F.col("month") >= first_month)
 
+
+
+def renewal_gaps(contracts: DataFrame) -> DataFrame:
+    """``product``, ``gap`` (days from an end to the next start of the same customer and product) and ``renewals``.
+
+    Starts and ends of a customer's product meet as days of one calendar, so the
+    next start is found by a running minimum, without joining contracts to
+    contracts and without a limit on the gap.
+    """
+    day = lambda c: F.unix_date(F.to_date(c))
+    rows = contracts.where("customer_id is not null and product is not null and start_ts is not null")
+    rows = rows.groupBy("customer_id", "product", day("start_ts").alias("start"), day("end_ts").alias("end")).agg(F.count("*").alias("renewals"))
+    asked = F.when(F.col("end") >= F.col("start"), F.greatest(F.col("end"), F.col("start") + 1))
+    marks = F.array(F.struct(F.col("start").alias("day"), F.col("start").alias("start"), F.lit(None).cast("int").alias("end")), F.struct(asked.alias("day"), F.lit(None).cast("int").alias("start"), F.col("end").alias("end")))
+    marked = rows.select("customer_id", "product", "renewals", F.inline(marks)).where("day is not null")
+    from_here = Window.partitionBy("customer_id", "product").orderBy("day").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    found = marked.withColumn("gap", F.min("start").over(from_here) - F.col("end")).where("gap is not null")
+    return found.groupBy("product", "gap").agg(F.sum("renewals").alias("renewals"))
+
+
+def gap_quantiles(gaps: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """``renewals`` and the named quantiles of the gaps per product, exactly, from their histogram.
+
+    A quantile sits at place n * share + 0.5 among the n sorted gaps, within 1
+    and n, and between two gaps it is interpolated.
+    """
+    product = Window.partitionBy("product")
+    n, upto = F.col("n"), F.sum("renewals").over(product.orderBy("gap"))
+    counted = gaps.withColumn("upto", upto).withColumn("n", F.sum("renewals").over(product))
+    at = lambda place: F.min(F.when(F.col("upto") >= place, F.col("gap")))
+    out = {}
+    for name, share in shares.items():
+        place = F.least(F.greatest(n * share + 0.5, F.lit(1.0)), n.cast("double"))
+        low = at(F.floor(place))
+        out[name] = low + F.first(place - F.floor(place)) * (at(F.least(F.floor(place) + 1, n)) - low)
+    return counted.groupBy("product").agg(F.first("n").alias("renewals"), *(q.alias(name) for name, q in out.items()))

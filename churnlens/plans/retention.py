@@ -85,3 +85,28 @@ SELECT m.day AS month_end,
        count(*) FILTER (WHERE was = 0 AND now <> 0) AS gained_customers,
        count(*) FILTER (WHERE now = 0 AND was <> 0) AS lost_customers
 FROM m LEFT JOIN p ON p.day = m.day WHERE m.day >= DATE '$first_month-01' GROUP BY m.day"""
+
+
+QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p90": 0.9, "p95": 0.95}
+
+
+def renewal_gap_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from a contract's end to the customer's next start of the same product, as quantiles per product."""
+    return periods.gap_quantiles(periods.renewal_gaps(contracts(spark, tables_dir)), QUANTILES)
+
+
+RENEWAL_GAP_DISTRIBUTION_SQL = """WITH s AS (
+  SELECT row_id, customer_id, product, CAST(start_ts AS DATE) AS a, CAST(end_ts AS DATE) AS b FROM subscriptions
+  WHERE customer_id IS NOT NULL AND product IS NOT NULL AND start_ts IS NOT NULL),
+d AS (SELECT DISTINCT customer_id, product, a FROM s),
+g AS (
+  SELECT s.row_id, s.product, min(datediff('day', s.b, d.a)) AS gap
+  FROM s JOIN d ON d.customer_id = s.customer_id AND d.product = s.product AND d.a >= s.b AND d.a > s.a WHERE s.b >= s.a GROUP BY 1, 2),
+r AS (SELECT product, gap, row_number() OVER (PARTITION BY product ORDER BY gap) AS i, count(*) OVER (PARTITION BY product) AS n FROM g),
+h AS (SELECT DISTINCT product, n, p, least(greatest(n * p + 0.5::DOUBLE, 1), n) AS h FROM r, (SELECT unnest([0.25, 0.5, 0.75, 0.9, 0.95]::DOUBLE[]) AS p)),
+q AS (
+  SELECT h.product, h.n, h.p, min(r.gap) + (h.h - floor(h.h)) * (max(r.gap) - min(r.gap)) AS v
+  FROM h JOIN r ON r.product = h.product AND (r.i = floor(h.h) OR r.i = least(floor(h.h) + 1, h.n)) GROUP BY h.product, h.n, h.p, h.h)
+SELECT product, any_value(n) AS renewals, max(v) FILTER (WHERE p = 0.25) AS q1, max(v) FILTER (WHERE p = 0.5) AS median,
+       max(v) FILTER (WHERE p = 0.75) AS q3, max(v) FILTER (WHERE p = 0.9) AS p90, max(v) FILTER (WHERE p = 0.95) AS p95
+FROM q GROUP BY product"""

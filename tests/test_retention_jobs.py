@@ -1,4 +1,4 @@
-"""Coverage periods, cohorts and the revenue bridge against reference SQL and a few cases worked out by hand."""
+"""Coverage periods, cohorts, the revenue bridge, renewals and resent files against reference SQL and a few cases worked out by hand."""
 
 from __future__ import annotations
 
@@ -6,16 +6,19 @@ import datetime as dt
 
 import pytest
 
-from churnlens.operators import periods
+from churnlens.operators import deliveries, periods
 from churnlens.plans import retention as jobs
+from churnlens.plans import uploads
 from churnlens.plans.common import render_sql
-from churnlens.sources.tables import SUBSCRIPTIONS_SCHEMA
+from churnlens.sources.tables import SUBSCRIPTIONS_SCHEMA, UPLOADS_SCHEMA
 from sqlcheck import assert_same
 
 CASES = [
     (jobs.customer_coverage_periods, jobs.CUSTOMER_COVERAGE_PERIODS_SQL),
     (jobs.cohort_retention, jobs.COHORT_RETENTION_SQL),
     (jobs.recurring_revenue_bridge, jobs.RECURRING_REVENUE_BRIDGE_SQL),
+    (jobs.renewal_gap_distribution, jobs.RENEWAL_GAP_DISTRIBUTION_SQL),
+    (uploads.redelivery_changes, uploads.REDELIVERY_CHANGES_SQL),
 ]
 
 
@@ -63,3 +66,31 @@ def test_month_ends_count_by_the_time_of_day(spark):
         1: (0, 10, 0, 0, 0, 10, 1, 0), 2: (10, 0, 2.5, 0, 0, 12.5, 0, 0), 3: (12.5, 0, 0, 10, 0, 2.5, 0, 0),
         4: (2.5, 1, 0, 0, 2.5, 1, 1, 1), 5: (1, 0, 0, 0, 1, 0, 0, 1),
     }
+
+
+def test_renewal_gaps_have_no_limit(spark):
+    rows = _contracts(spark, [
+        (1, 1.0, "2020-01-01", "2020-01-31T10:00"), (1, 1.0, "2020-01-31", "2020-01-31"), (1, 1.0, "2024-01-31", None),
+        (2, 1.0, "2020-01-05", "2020-01-05"), (2, 1.0, "2020-01-05", "2020-01-04"), (2, 1.0, "2020-01-09", "2020-02-01"),
+    ])
+    gaps = {r["gap"]: r["renewals"] for r in periods.renewal_gaps(rows).collect()}
+    assert gaps == {0: 1, 1461: 1, 4: 1}
+    found = periods.gap_quantiles(periods.renewal_gaps(rows), {"low": 0.1, "median": 0.5, "p75": 0.75}).first()
+    assert (found["renewals"], found["low"], found["median"], found["p75"]) == (3, 0, 4, 4 + 0.75 * 1457)
+
+
+def test_resent_lines_are_compared_once_typed(spark):
+    # Deliveries made up for the test: line 1 respelled, line 2 changed, line 3 dropped, line 4 added; then line 3 returns.
+    at = lambda day: dt.datetime(2024, 1, day)
+    line = lambda i, day, no, price, start: (i, "a.csv", no, at(day), "1", "C", "N", "P", price, "1", start, None, None)
+    data = [
+        line(1, 1, 1, "10", "2024-01-02"), line(2, 1, 2, "10", "2024-01-02"), line(3, 1, 3, "10", "NA"),
+        line(4, 2, 1, " 10.0", "02/01/2024"), line(5, 2, 2, "99", "x"), line(6, 2, 2, "11", "pendiente"), line(7, 2, 4, "1", "NA"),
+        line(8, 3, 1, "10", "2024-01-02"), line(9, 3, 2, "11", "NA"), line(10, 3, 3, "1", "NA"), line(11, 3, 4, "1", "nan"),
+    ]
+    once = [(12, "b.csv", *data[0][2:])]
+    got = sorted(tuple(r)[1:] for r in deliveries.redelivery_changes(spark.createDataFrame(data + once, UPLOADS_SCHEMA)).collect())
+    assert got == [
+        (at(2), 2, "fecha_inicio", "changed", "2024-01-02", "pendiente"), (at(2), 2, "precio_unitario", "changed", "10", "11"),
+        (at(2), 3, "line", "removed", None, None), (at(2), 4, "line", "added", None, None), (at(3), 3, "line", "added", None, None),
+    ]

@@ -17,9 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from churnlens.plans import contracts, overview, prediction, quality, risk, trends, uploads
-
-MODULES = (contracts, overview, risk, prediction, quality, trends, uploads)
+from churnlens.plans import contracts, dashboards, files, forecast, overview, prediction, quality, retention, risk, trends, uploads
 
 # Jobs whose first two arguments are (spark, tables_dir), by module.
 JOB_NAMES = {
@@ -43,7 +41,11 @@ JOB_NAMES = {
              "renewal_rate_by_product",
              "overview_kpis_per_request",
              "approx_monthly_distinct_customers", "approx_tenure_quantiles_by_risk", "approx_top_products"),
-    uploads: ("contract_upload_ingest", "upload_preview", "upload_quality_summary", "upload_replace_by_file"),
+    uploads: ("contract_upload_ingest", "upload_preview", "upload_quality_summary", "upload_replace_by_file", "redelivery_changes"),
+    files: ("contract_file_ingest", "contract_file_check"),
+    retention: ("customer_coverage_periods", "cohort_retention", "recurring_revenue_bridge", "renewal_gap_distribution"),
+    forecast: ("churn_forecast",),
+    dashboards: ("dashboard_publication",),
 }
 
 JOBS = {name: getattr(module, name) for module, names in JOB_NAMES.items() for name in names}

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from churnlens.operators import filters, overview
 from churnlens.plans.common import DEFAULT_AS_OF, DEFAULT_YEAR, LIFECYCLE_CTES, lifecycle_contracts
 from churnlens.rules import DEFAULT_RULES, Rules
+from churnlens.session import output_path
+from churnlens.sources.versions import publish
 
 
 @dataclass(frozen=True)
@@ -135,10 +137,14 @@ def overview_outputs(
     }
 
 
-def overview_report(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    """The overview's KPI row: customers, contracts, current revenue and average tenure."""
+def overview_report(spark: SparkSession, tables_dir: str, target: str | None = None, **params) -> DataFrame:
+    """The overview's KPI row: customers, contracts, current revenue and average tenure.
+
+    All tables of ``overview_outputs`` are published below ``target`` with it.
+    """
     rules = params.pop("rules", DEFAULT_RULES)
-    return overview_outputs(spark, tables_dir, Cohort(**params), rules)["kpis"]
+    outputs = overview_outputs(spark, tables_dir, Cohort(**params), rules)
+    return publish(spark, target or output_path(spark, "overview_report", tables_dir), outputs)["kpis"]
 
 
 # Reference SQL of the overview jobs over the default cohort (start year $year).

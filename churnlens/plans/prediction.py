@@ -20,8 +20,9 @@ from churnlens.operators import filters, model
 from churnlens.operators.lifecycle import with_lifecycle
 from churnlens.plans.common import DEFAULT_AS_OF, LIFECYCLE_CTES, contracts
 from churnlens.rules import DEFAULT_RULES, Rules
-from churnlens.session import cut_lineage
+from churnlens.session import cut_lineage, output_path
 from churnlens.sources.tables import read_models
+from churnlens.sources.versions import publish
 
 FEATURES = feat.FEATURES
 
@@ -397,6 +398,10 @@ def prediction_outputs(spark: SparkSession, tables_dir: str, as_of: _dt.date = D
 
 
 def churn_prediction_report(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF, seed: int = 42,
-                            rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Churn label, test membership, fitted probability and band of every customer."""
-    return prediction_outputs(spark, tables_dir, as_of, seed, rules)["customers"]
+                            rules: Rules = DEFAULT_RULES, target: str | None = None) -> DataFrame:
+    """Churn label, test membership, fitted probability and band of every customer.
+
+    Published below ``target`` with the test AUC, the coefficients and the explanations.
+    """
+    outputs = prediction_outputs(spark, tables_dir, as_of, seed, rules)
+    return publish(spark, target or output_path(spark, "churn_prediction_report", tables_dir), outputs)["customers"]

@@ -17,7 +17,9 @@ from churnlens.operators import filters, risk, timeline
 from churnlens.operators.broadcast import bounded_broadcast
 from churnlens.plans.common import DEFAULT_AS_OF, LIFECYCLE_CTES, contracts, lifecycle_ctes, risked_contracts
 from churnlens.rules import DEFAULT_RULES, Rules
+from churnlens.session import output_path
 from churnlens.sources.tables import read_requests
+from churnlens.sources.versions import publish
 
 # Earlier evaluation date of the risk transition matrix when none is given.
 DEFAULT_TRANSITION_FROM = _dt.date(2024, 6, 15)
@@ -172,9 +174,10 @@ def risk_outputs(
     }
 
 
-def risk_report(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    """The risk page's intervention list; ``risk_outputs`` gives the side tables."""
-    return risk_outputs(spark, tables_dir, **params)["intervention_list"]
+def risk_report(spark: SparkSession, tables_dir: str, target: str | None = None, **params) -> DataFrame:
+    """The risk page's intervention list; all tables of ``risk_outputs`` are published below ``target`` with it."""
+    outputs = risk_outputs(spark, tables_dir, **params)
+    return publish(spark, target or output_path(spark, "risk_report", tables_dir), outputs)["intervention_list"]
 
 
 RISK_REPORT_SQL = INTERVENTION_LIST_SQL

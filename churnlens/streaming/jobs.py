@@ -1,7 +1,8 @@
 """Streaming jobs over contract rows and upload lines arriving as parquet files.
 
 Every job reads a landing folder with a declared schema, keeps its progress
-and state in a checkpoint location, and publishes to an output folder. After
+and state in a checkpoint location, and publishes complete
+versions to an output folder, so that readers never find half a result. After
 a stop (or a lost executor) a restart from the same checkpoint resumes from
 the last committed batch: files are neither skipped nor read twice, state
 stores are restored, and the publishing writes are idempotent per batch id.
@@ -28,6 +29,7 @@ from churnlens.operators.risk import risk_columns
 from churnlens.rules import DEFAULT_RULES, Rules
 from churnlens.sources.tables import SUBSCRIPTIONS_SCHEMA, UPLOADS_SCHEMA
 from churnlens.sources.uploads import TYPED_LINE_COLUMNS, normalize_columns, type_contract_lines, typing_failures
+from churnlens.sources.versions import publish, published
 
 
 def read_landing(spark: SparkSession, source: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,10 +46,11 @@ def _start(df: DataFrame, checkpoint: str, mode: str, sink, available_now: bool,
     return sink(writer).start()
 
 
-def _overwrite(path: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return publish
+def _republish(path: str):
+    """Publish every batch whole as the next version; a replayed batch gives the same rows again."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.sparkSession, path, {"rows": batch})
+    return write
 
 
 def status_counts_stream(
@@ -61,13 +64,13 @@ def status_counts_stream(
     rows = read_landing(spark, source, SUBSCRIPTIONS_SCHEMA, max_files_per_trigger)
     counts = rows.select(status_expr(as_of, rules).alias("status")).groupBy("status").agg(
         F.count(F.lit(1)).alias("contracts"))
-    return _start(counts, checkpoint, "complete", lambda w: w.foreachBatch(_overwrite(output)), available_now,
+    return _start(counts, checkpoint, "complete", lambda w: w.foreachBatch(_republish(output)), available_now,
                   "status_counts")
 
 
 def read_status_counts(spark: SparkSession, output: str) -> DataFrame:
     """The published status counts."""
-    return spark.read.schema("status string, contracts bigint").parquet(output)
+    return published(spark, output, "rows")
 
 
 def _distinct_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,7 +105,7 @@ def monthly_revenue_streams(
         F.count(price).alias("prices"),
     )
     q_sums = _start(sums, os.path.join(checkpoint, "sums"), "complete",
-                    lambda w: w.foreachBatch(_overwrite(os.path.join(output, "sums"))), available_now,
+                    lambda w: w.foreachBatch(_republish(os.path.join(output, "sums"))), available_now,
                     "monthly_revenue_sums")
     pairs = (
         rows.where(F.col("customer_id").isNotNull()).select("month_end", "customer_id")
@@ -121,7 +124,7 @@ def monthly_revenue_streams(
 
 def read_monthly_revenue(spark: SparkSession, output: str) -> DataFrame:
     """The published monthly series: months with starts, revenue, customers, mean price."""
-    sums = spark.read.parquet(os.path.join(output, "sums"))
+    sums = published(spark, os.path.join(output, "sums"), "rows")
     new = spark.read.schema("month_end date, new_customers bigint, batch int").option(
         "basePath", os.path.join(output, "new_customers")).parquet(os.path.join(output, "new_customers", "batch=*"))
     customers = new.groupBy("month_end").agg(F.sum("new_customers").alias("customers"))
@@ -157,17 +160,16 @@ def risk_kpis_stream(
     firsts = marks.mapInPandas(_distinct_pairs, "customer_id long, threshold int").dropDuplicates(
         ["customer_id", "threshold"])
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         counts = batch.groupBy("threshold").agg(F.count(F.lit(1)).alias("customers"))
         counts.write.mode("overwrite").parquet(os.path.join(output, "marks", f"batch={batch_id}"))
         totals = {r.threshold: r.customers for r in _read_marks(spark_, output).collect()}
         n1, n2, n3 = (int(totals.get(t, 0)) for t in (1, 2, 3))
-        spark_.createDataFrame([(batch_id, n3, n1, n2 - n1, n3 - n2)],
-                               "batch_id long, customers long, high long, medium long, low long") \
-            .coalesce(1).write.mode("overwrite").parquet(os.path.join(output, "kpis"))
+        row = spark_.createDataFrame([(n3, n1, n2 - n1, n3 - n2)], "customers long, high long, medium long, low long")
+        publish(spark_, os.path.join(output, "kpis"), {"rows": row.coalesce(1)})
 
-    return _start(firsts, checkpoint, "append", lambda w: w.foreachBatch(publish), available_now, "risk_kpis")
+    return _start(firsts, checkpoint, "append", lambda w: w.foreachBatch(write), available_now, "risk_kpis")
 
 
 def _read_marks(spark: SparkSession, output: str) -> DataFrame:
@@ -181,7 +183,7 @@ def _read_marks(spark: SparkSession, output: str) -> DataFrame:
 
 def read_risk_kpis(spark: SparkSession, output: str) -> DataFrame:
     """The published risk counts: customers, high, medium, low."""
-    return spark.read.parquet(os.path.join(output, "kpis")).select("customers", "high", "medium", "low")
+    return published(spark, os.path.join(output, "kpis"), "rows")
 
 
 def upload_ingest_stream(
@@ -210,10 +212,10 @@ def upload_quality_stream(
         F.count(F.lit(1)).alias("lines"),
         *[F.count_if(c).alias(c) for c in ("missing_customer", "bad_start", "bad_end", "bad_price", "bad_devices")],
     )
-    return _start(counts, checkpoint, "complete", lambda w: w.foreachBatch(_overwrite(output)), available_now,
+    return _start(counts, checkpoint, "complete", lambda w: w.foreachBatch(_republish(output)), available_now,
                   "upload_quality")
 
 
 def read_upload_quality(spark: SparkSession, output: str) -> DataFrame:
     """The published per-delivery typing failure counts."""
-    return spark.read.parquet(output)
+    return published(spark, output, "rows")

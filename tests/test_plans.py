@@ -8,18 +8,26 @@ import re
 
 import pytest
 
-from churnlens.plans import contracts, overview, prediction, quality, risk, trends, uploads
+from churnlens.plans import contracts, overview, prediction, quality, retention, risk, trends, uploads
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas|PythonUDF")
 
+
+def overview_kpis(spark, tables_dir, year=2025):
+    """The KPI row as the overview report computes it before publishing."""
+    return overview.overview_outputs(spark, tables_dir, overview.Cohort(year=year))["kpis"]
+
+
 BATCH_JOBS = [
     contracts.contract_lifecycle, contracts.contract_billing, contracts.contract_risk_level,
-    contracts.lifecycle_status_counts, contracts.cohort_contracts, overview.overview_report,
+    contracts.lifecycle_status_counts, contracts.cohort_contracts, overview_kpis,
     overview.current_products, overview.latest_subscription, overview.monthly_revenue, risk.customer_risk,
     risk.tenure_by_risk, risk.intervention_list, risk.top_urgent_interventions, risk.risk_kpis_per_request,
     prediction.customer_features, prediction.score_customers_frozen, quality.contract_quality_counts,
     trends.customer_summary, trends.monthly_status_snapshots, trends.overview_kpis_per_request,
-    uploads.typed_upload_lines, uploads.upload_preview, uploads.upload_quality_summary,
+    uploads.typed_upload_lines, uploads.upload_preview, uploads.upload_quality_summary, uploads.redelivery_changes,
+    retention.customer_coverage_periods, retention.cohort_retention, retention.recurring_revenue_bridge,
+    retention.renewal_gap_distribution,
 ]
 
 
@@ -35,7 +43,7 @@ def test_batch_plans_stay_in_the_jvm(spark, small_dir, job):
     assert not PYTHON_NODES.search(plan_of(job(spark, small_dir)))
 
 
-@pytest.mark.parametrize("job", [contracts.cohort_contracts, overview.overview_report, overview.monthly_revenue,
+@pytest.mark.parametrize("job", [contracts.cohort_contracts, overview_kpis, overview.monthly_revenue,
                                  overview.customer_profile])
 def test_cohort_range_reaches_the_scan(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir, year=2024))

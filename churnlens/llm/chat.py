@@ -25,6 +25,9 @@ from tokenizers import Tokenizer
 
 from churnlens.llm.staging import Workspace
 
+#: Turns encoded or decoded at once; the tokenizer holds far more than their ids while it works on them.
+TURNS_HELD = 256
+
 _TURN = re.compile(r"<\|((?:[^\\<]|\\.)*?)\|>\n((?:[^\\<]|\\.)*)<\|end\|>", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
@@ -47,6 +50,13 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``TURNS_HELD``."""
+    for batch in batches:
+        for at in range(0, len(batch), TURNS_HELD):
+            yield batch.slice(at, TURNS_HELD)
+
+
 def _tokenised(nodes: DataFrame, tokenizer_path: str) -> DataFrame:
     """Adds ``input_ids`` and ``loss``, the range of ids to learn (that of an assistant's text)."""
     names = [c for c in nodes.columns if c not in ("role", "text")]
@@ -54,7 +64,7 @@ def _tokenised(nodes: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.encode_special_tokens = True
-        for batch in batches:
+        for batch in _in_parts(batches):
             ids, first, last = [], [], []
             roles = batch.column("role").to_pylist()
             parts = [turn_parts(*turn) for turn in zip(roles, batch.column("text").to_pylist())]
@@ -140,7 +150,7 @@ def read_back(trees: DataFrame, ends: DataFrame, tokenizer_path: str) -> DataFra
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_file(tokenizer_path)
-        for batch in batches:
+        for batch in _in_parts(batches):
             spans = list(zip(batch.column("input_ids").to_pylist(), batch.column("loss_from").to_pylist(), batch.column("loss_to").to_pylist()))
             whole = tokenizer.decode_batch([ids for ids, _, _ in spans], skip_special_tokens=False)
             learned = tokenizer.decode_batch([ids[a:b] for ids, a, b in spans], skip_special_tokens=False)

@@ -5,25 +5,24 @@ do. Both discount the counts of their own class and hand the freed probability
 to one shared backoff model, whose continuation counts come from every word of
 the corpus, labelled or not. A spelling that neither class has seen therefore
 scores the same under both, and a rare inflection of a toxic word still counts
-through its stem. Log-likelihoods are compared per word, so that they don't grow
-with a text's length, and a text counts as its most telling word does: one
-insult in a long text is not averaged away. A logistic curve fitted on labelled
+through its stem. Log-likelihoods are compared word by word and normalised by the
+word's length, and a text counts as its most telling word does: one insult in a
+long text is not averaged away. A logistic curve fitted on labelled
 texts kept out of the counts turns the difference into a probability.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.llm.staging import Workspace
@@ -33,6 +32,8 @@ CONTEXT, SHARED = 9, 3
 #: Contexts that fewer toxic texts hold are left to the shared model for both classes.
 LEAST_TEXTS = 4
 DISCOUNT = 0.75
+#: A word's log-likelihoods are divided by this power of its length.
+LENGTH_POWER = 0.5
 START, END = "\x02", "\x03"
 WORD = re.compile(r"\w+")
 #: Distinct words a task holds before it hands its counts on or forgets scores.
@@ -41,35 +42,43 @@ WORDS_HELD = 500_000
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood differences of the next character after a context, and the curve to a probability."""
+    """Log-likelihood differences of the next character after a context, and the curve to a probability.
+
+    Tables have the columns ``key`` and ``value``; tasks turn them into dictionaries.
+    """
 
     #: Context and next character on end -> difference, where toxic texts hold the context.
-    seen: dict[str, float]
+    seen: pa.Table
     #: context -> difference of the shares that the classes leave to the shared model.
-    left: dict[str, float]
+    left: pa.Table
     slope: float = 1.0
     intercept: float = 0.0
-    words: dict[str, float] = field(default_factory=dict)
 
-    def word(self, word: str) -> float:
-        """Log-likelihood of the word among toxic texts less that among ordinary ones."""
+    def scorer(self) -> Scorer:
+        return Scorer(*(dict(zip(t["key"].to_pylist(), t["value"].to_pylist())) for t in (self.seen, self.left)))
+
+
+class Scorer(dict):
+    """Evidence of every word met so far: its log-likelihood difference, normalised by its length with the end."""
+
+    def __init__(self, seen: dict[str, float], left: dict[str, float]):
+        super().__init__()
+        self.seen, self.left = seen, left
+
+    def __missing__(self, word: str) -> float:
         total, context = 0.0, START
         for nxt in word + END:
             value = self.seen.get(context + nxt)
             total += self.left.get(context, 0.0) if value is None else value
             context = (context + nxt)[-CONTEXT:]
-        return total
+        self[word] = found = total / (len(word) + 1) ** LENGTH_POWER
+        return found
 
     def evidence(self, text: str | None) -> float:
-        """Largest difference of any word of the whole text; 0 for a text without words."""
-        words = set(WORD.findall(text.lower())) if text else ()
-        known = self.words
-        if len(known) > WORDS_HELD:
-            known.clear()
-        for w in words:
-            if w not in known:
-                known[w] = self.word(w)
-        return max(map(known.__getitem__, words), default=0.0)
+        """Largest evidence of any word of the whole text; 0 for a text without words."""
+        if len(self) > WORDS_HELD:
+            self.clear()
+        return max(map(self.__getitem__, set(WORD.findall(text.lower())) if text else ()), default=0.0)
 
 
 def labelled_sample(labels: DataFrame, usable: Column, rows_per_class: int) -> DataFrame:
@@ -130,51 +139,50 @@ def class_counts(words: DataFrame) -> DataFrame:
     return grams.join(known.select("context"), "context", "left_semi")
 
 
-def shared_backoff(words: DataFrame, contexts: DataFrame, workspace: Workspace) -> dict[str, dict[str, int]]:
-    """Continuation counts, from every word of the corpus, after the contexts that ``contexts`` can fall back to.
+def shared_backoff(words: DataFrame, wanted: DataFrame, workspace: Workspace) -> DataFrame:
+    """``below``: the shared model's probability of each ``next`` after each context ``last`` in ``wanted``.
 
-    A continuation count is the number of different characters found before a
-    context and its next character.
+    Continuation counts come from every word of the corpus: the number of
+    different characters found before a context and its next character. Each
+    length of context is interpolated with the next shorter one.
     """
     grams = workspace.write(next_characters(words, SHARED + 1).select("context", "next"), "grams")
-    level, out = grams.where(F.length("context") == SHARED + 1), {}
+    level, levels = grams.where(F.length("context") == SHARED + 1), []
     for length in range(SHARED, -1, -1):
         last = F.expr(f"right(context, {length})").alias("context")
-        counted = level.groupBy(last, "next").agg(F.count(F.lit(1)).alias("n")).join(contexts.select(last).distinct(), "context", "left_semi").toPandas()
-        for context, nxt, n in zip(counted["context"], counted["next"], counted["n"]):
-            out.setdefault(context, {})[nxt] = int(n)
-        starts = grams.where(F.length("context") == length)
-        level = level.select(last, "next").distinct().unionAll(starts)
-    return out
+        levels.append(level.groupBy(last, "next").agg(F.count(F.lit(1)).alias("n")))
+        level = level.select(last, "next").distinct().unionAll(grams.where(F.length("context") == length))
+    counts = workspace.write(reduce(DataFrame.unionAll, levels), "continuations")
+    totals = counts.groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+    unseen = 1 / (counts.where("context = ''").count() + 1)
+
+    asked = wanted.select("last", "next", F.explode(F.sequence(F.lit(0), F.length("last"))).alias("length"))
+    asked = asked.withColumn("context", F.expr("right(last, length)"))
+    found = asked.join(totals, "context").join(counts, ["context", "next"], "left")
+    steps = F.array_sort(F.collect_list(F.struct("length", F.coalesce("n", F.lit(0)).alias("n"), "total", "kinds")))
+    higher = lambda p, s: (F.greatest(s["n"] - DISCOUNT, F.lit(0.0)) + DISCOUNT * s["kinds"] * p) / s["total"]
+    return found.groupBy("last", "next").agg(F.aggregate(steps, F.lit(unseen), higher).alias("below"))
 
 
-def compare_classes(counts: Iterable[tuple[str, str, int, int]], shared: dict[str, dict[str, int]]) -> ToxicityModel:
+def compare_classes(words: DataFrame, counts: DataFrame, workspace: Workspace) -> ToxicityModel:
     """Interpolated Kneser-Ney estimates of both classes over one shared backoff, as differences of logarithms.
 
-    ``counts`` (context, next character, toxic, ordinary) come ordered by context.
+    ``counts`` has ``context``, ``next``, ``toxic`` and ``ordinary``. Spark computes
+    everything; what comes to the driver is one number for each context and
+    character of a bounded sample of texts.
     """
-    totals = {context: sum(after.values()) for context, after in shared.items()}
-    unseen = 1 / (len(shared.get("", {})) + 1)
-
-    def backoff(context: str, nxt: str) -> float:
-        below = backoff(context[1:], nxt) if context else unseen
-        after = shared.get(context)
-        if not after:
-            return below
-        n, kinds = totals[context], len(after)
-        return (max(after.get(nxt, 0) - DISCOUNT, 0) + DISCOUNT * kinds * below) / n
-
-    seen, left = {}, {}
-    for context, rows in groupby(counts, itemgetter(0)):
-        after = list(rows)
-        sums = [sum(row[k] for row in after) for k in (2, 3)]
-        free = [DISCOUNT * sum(row[k] > 0 for row in after) / s if s else 1.0 for k, s in zip((2, 3), sums)]
-        left[context] = math.log(free[0] / free[1])
-        for row in after:
-            below = backoff(context[1:][-SHARED:], row[1])
-            p = [max(row[k] - DISCOUNT, 0) / s + f * below if s else below for k, s, f in zip((2, 3), sums, free)]
-            seen[context + row[1]] = math.log(p[0] / p[1])
-    return ToxicityModel(seen, left)
+    last = F.expr(f"right(substring(context, 2), {SHARED})").alias("last")
+    below = shared_backoff(words, counts.select(last, "next").distinct(), workspace)
+    same = Window.partitionBy("context")
+    free = {}
+    for name in ("toxic", "ordinary"):
+        total, kinds = F.sum(name).over(same), F.sum((F.col(name) > 0).cast("int")).over(same)
+        free[f"{name}_total"], free[f"{name}_free"] = total, F.when(total > 0, DISCOUNT * kinds / total).otherwise(1.0)
+    known = workspace.write(counts.withColumns(free).withColumn("last", last).join(below, ["last", "next"], "left"), "estimates")
+    share = lambda name: F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / F.greatest(f"{name}_total", F.lit(1)) + F.col(f"{name}_free") * F.col("below")
+    seen = known.select(F.concat("context", "next").alias("key"), F.log(share("toxic") / share("ordinary")).cast("float").alias("value"))
+    left = known.select(F.col("context").alias("key"), F.log(F.col("toxic_free") / F.col("ordinary_free")).cast("float").alias("value")).distinct()
+    return ToxicityModel(seen.toArrow(), left.toArrow())
 
 
 def logistic_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -205,16 +213,13 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, rows_p
     sample = workspace.write(labelled_sample(labels, F.lit(True) if usable is None else usable, rows_per_class), "sample")
     words = workspace.write(word_counts(docs, sample), "words")
     counts = workspace.write(class_counts(words), "counts")
-    shared = shared_backoff(words, counts, workspace)
-    ordered = counts.orderBy("context", "next").toPandas()
-    model = compare_classes(zip(*(ordered[c] for c in ("context", "next", "toxic", "ordinary"))), shared)
-    del ordered, shared
+    model = compare_classes(words, counts, workspace)
     kept = docs.select("doc_id", "text").join(F.broadcast(sample.where("fold = 0").select("doc_id", "toxic")), "doc_id")
     points = np.array([tuple(r) for r in kept.select(score(model), "toxic").collect()])
     if len(points):
         raw = np.clip(points[:, 0], 1e-12, 1 - 1e-12)
         model.slope, model.intercept = logistic_curve(np.log(raw / (1 - raw)), points[:, 1])
-    workspace.remove("sample", "words", "counts", "grams")
+    workspace.remove("sample", "words", "counts", "grams", "continuations", "estimates")
     return model
 
 
@@ -223,7 +228,9 @@ def score(model: ToxicityModel, text: str = "text") -> Column:
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def evidence(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.evidence(t) for t in texts], dtype=float)
+    def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = shared.value.scorer()
+        for texts in batches:
+            yield pd.Series([scorer.evidence(t) for t in texts], dtype=float)
 
     return 1 / (1 + F.exp(-(evidence(text) * model.slope + model.intercept)))

@@ -35,7 +35,7 @@ def test_toxicity_finds_unseen_texts_and_inflections(spark, make_docs):
 def test_toxicity_without_labels_or_texts(spark, make_docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r[0] for r in make_docs(["a", None]).select(toxicity.score(toxicity.fit(make_docs(["a", None]), labels))).collect()} == {0.5}
-    assert toxicity.fit(make_docs([]), labels).seen == {}
+    assert len(toxicity.fit(make_docs([]), labels).seen) == 0
 
 
 def edit_distance(item, text):

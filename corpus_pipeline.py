@@ -39,8 +39,8 @@ def with_given_ids(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
-    return docs.where(toxicity.score(toxicity.fit(docs, table(spark, sf_dir, "labels"))) < 0.5)
+    """Documents that the toxicity model does not reject; without labels it rejects none. Every row is judged by its own text."""
+    return docs.where(toxicity.score(toxicity.fit(docs, table(spark, sf_dir, "labels"))) <= 0.5)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

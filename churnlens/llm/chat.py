@@ -107,9 +107,12 @@ def prefix_trees(conversations: DataFrame, tokenizer_path: str) -> tuple[DataFra
     nodes = workspace.write(encoded.withColumn("length", F.size("input_ids").cast("long")), "nodes")
 
     placed = workspace.write(_depth_first(nodes.select("tree", "node", "path", "length")), "placed")
-    above = placed.select("node", F.posexplode("path").alias("depth", "above")).where("above != node")
-    seen = above.join(placed.select(F.col("node").alias("above"), "offset", "length"), "above")
-    seen = seen.groupBy("node").agg(F.sum("length").alias("position"), F.sort_array(F.collect_list(F.struct("depth", "offset", "length"))).alias("seen"))
+    steps = talks.select("conv_id", F.posexplode("nodes").alias("depth", "node")).join(placed.select("node", "offset", "length"), "node")
+    whole = steps.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("depth", "offset", "length", "node"))).alias("way"))
+    before = F.transform(F.slice("way", F.lit(1), F.col("at")), lambda s: F.struct(s["depth"], s["offset"], s["length"]))
+    seen = whole.select("way", F.posexplode("way").alias("at", "own")).where("at > 0").select("own.node", before.alias("seen"))
+    seen = seen.groupBy("node").agg(F.first("seen").alias("seen"))
+    seen = seen.withColumn("position", F.aggregate("seen", F.lit(0).cast("long"), lambda n, s: n + s["length"]))
     interval = lambda s: F.struct(s["offset"].alias("start"), (s["offset"] + s["length"]).alias("end"))
     attends = F.transform(F.coalesce("seen", F.array().cast("array<struct<depth:int,offset:bigint,length:bigint>>")), interval)
     trees = (

@@ -35,16 +35,19 @@ JOB_NAMES = {
                  "score_selection", "explain_scores", "fit_churn_model", "coefficient_ranking",
                  "evaluate_auc_fitted", "explain_scores_fitted", "score_selection_fitted",
                  "churn_prediction_report"),
-    quality: ("repeated_contract_groups", "shared_name_customers", "contract_quality_counts"),
+    quality: ("repeated_contract_groups", "shared_name_customers", "contract_quality_counts", "contract_table_cleaning"),
     trends: ("customer_summary", "monthly_revenue_by_product", "start_cohort_churn", "monthly_status_snapshots",
              "monthly_risk_snapshots", "revenue_at_risk", "product_churn_rate", "customer_tenure_histogram",
              "renewal_rate_by_product",
              "overview_kpis_per_request",
              "approx_monthly_distinct_customers", "approx_tenure_quantiles_by_risk", "approx_top_products"),
-    uploads: ("contract_upload_ingest", "upload_preview", "upload_quality_summary", "upload_replace_by_file", "redelivery_changes"),
+    uploads: ("contract_upload_ingest", "upload_preview", "upload_quality_summary", "upload_replace_by_file", "redelivery_changes", "contract_table_history"),
     files: ("contract_file_ingest", "contract_file_check"),
-    retention: ("customer_coverage_periods", "cohort_retention", "recurring_revenue_bridge", "renewal_gap_distribution"),
-    forecast: ("churn_forecast",),
+    retention: (
+        "customer_coverage_periods", "cohort_retention", "recurring_revenue_bridge", "renewal_gap_distribution",
+        "product_lifetime_curve", "earned_revenue",
+    ),
+    forecast: ("churn_forecast", "churn_forecast_backtest"),
     dashboards: ("dashboard_publication",),
 }
 

@@ -1,4 +1,4 @@
-"""What a file that is sent again changes against its previous delivery."""
+"""What files that are sent again change, and the states that the contract table went through."""
 
 from __future__ import annotations
 
@@ -39,3 +39,21 @@ def redelivery_changes(lines: DataFrame) -> DataFrame:
     whole = lambda change: F.array(entry("line", change, F.lit(None), F.lit(None)))
     found = F.when(F.col("old").isNull(), whole("added")).when(F.col("new").isNull(), whole("removed")).otherwise(F.array_compact(F.array(*changed)))
     return pairs.select("file_name", F.col("delivery").alias("received_at"), "line_no", F.inline(found))
+
+
+def line_history(typed: DataFrame) -> DataFrame:
+    """Every version of every line with the time from which and until which it was valid.
+
+    ``typed`` are typed upload lines. A version is a line number with its values.
+    It stays valid while each next delivery of the file holds it again, and one
+    that returns later starts anew. Lines are told apart before they are put in order,
+    so each ordered group is one version's deliveries, however large the file.
+    """
+    version = ["file_name", "line_no", *HEADER_NAMES.values()]
+    order = Window.partitionBy("file_name").orderBy("received_at")
+    sent = typed.select("file_name", "received_at").distinct()
+    sent = sent.withColumns({"nth": F.row_number().over(order), "following": F.lead("received_at").over(order)})
+    held = typed.select("received_at", *version).distinct().join(sent, ["file_name", "received_at"])
+    runs = held.withColumn("run", F.col("nth") - F.row_number().over(Window.partitionBy(*version).orderBy("nth")))
+    spans = runs.groupBy(*version, "run").agg(F.min("received_at").alias("valid_from"), F.max_by("following", "nth").alias("valid_to"))
+    return spans.select(*version, "valid_from", "valid_to")

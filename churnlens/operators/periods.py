@@ -8,6 +8,8 @@ task, than any other customer of many years.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,7 +114,6 @@ def revenue_bridge(contracts: DataFrame, first_month: int, last_month: int) -> D
     return every.withColumn("closing", closing).withColumn("opening", F.col("closing") - F.col("net")).where(F.col("month") >= first_month)
 
 
-
 def renewal_gaps(contracts: DataFrame) -> DataFrame:
     """``product``, ``gap`` (days from an end to the next start of the same customer and product) and ``renewals``.
 
@@ -147,3 +148,26 @@ def gap_quantiles(gaps: DataFrame, shares: dict[str, float]) -> DataFrame:
         low = at(F.floor(place))
         out[name] = low + F.first(place - F.floor(place)) * (at(F.least(F.floor(place) + 1, n)) - low)
     return counted.groupBy("product").agg(F.first("n").alias("renewals"), *(q.alias(name) for name, q in out.items()))
+
+
+def lifetime_curve(contracts: DataFrame, as_of: _dt.date) -> DataFrame:
+    """``product``, ``days``, ``at_risk``, ``ended`` and ``survival``: how long customers keep each product.
+
+    A customer's contracts of a product are joined into periods. Those still
+    running on ``as_of`` count as kept for at least so long (the Kaplan-Meier
+    estimate). Periods become a histogram by length before products meet in
+    one task, so a product holds no more rows there than a calendar has days.
+    """
+    today = F.unix_date(F.lit(as_of))
+    day = lambda c: F.unix_date(F.to_date(c))
+    known = contracts.where("customer_id is not null and product is not null")
+    spans = known.select("customer_id", F.trim("product").alias("product"), day("start_ts").alias("lo"), day("end_ts").alias("hi"))
+    lasted = merge_spans(spans, "customer_id", "product").where(F.col("lo") <= today)
+    lengths = lasted.groupBy("product", (F.least("hi", today) - F.col("lo") + 1).cast("bigint").alias("days")).agg(
+        F.count("*").alias("periods"), F.count_if(F.col("hi") < today).alias("ended")
+    )
+    order = Window.partitionBy("product").orderBy("days")
+    at_risk = F.sum("periods").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    left = lengths.withColumn("at_risk", at_risk).where("ended > 0")
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return left.select("product", "days", "at_risk", "ended", survival.alias("survival"))

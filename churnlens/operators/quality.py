@@ -66,3 +66,38 @@ def quality_counts(df: DataFrame) -> DataFrame:
     both = row_checks.crossJoin(repeats)
     entries = [F.struct(F.lit(name).alias("check"), F.col(name).cast("bigint").alias("rows")) for name in QUALITY_CHECKS]
     return both.select(F.inline(F.array(*entries)))
+
+
+# Checks that a contract must pass before figures can use it.
+UNUSABLE = {
+    "missing_customer_id": "customer_id is null",
+    "missing_start": "start_ts is null",
+    "missing_end": "end_ts is null",
+    "end_before_start": "end_ts < start_ts",
+}
+
+
+def with_faults(df: DataFrame) -> DataFrame:
+    """Add ``reasons``, the names of the checks in ``UNUSABLE`` that a row fails."""
+    return df.withColumn("reasons", F.array_compact(F.array(*(F.when(F.expr(test), F.lit(name)) for name, test in UNUSABLE.items()))))
+
+
+def settled_contracts(df: DataFrame) -> DataFrame:
+    """Usable contracts with tidy texts, one name and one code per customer, and repeats once.
+
+    A customer's rows all get its most frequent name and its most frequent
+    code, the latter in capitals; among equally frequent ones the largest wins.
+    Texts are counted per customer before customers meet, so an account with
+    very many contracts costs no task more than its distinct spellings.
+    """
+    tidy = lambda c: F.nullif(F.trim(c), F.lit(""))
+    price = F.col("unit_price")
+    texts = {"customer_code": F.upper(tidy("customer_code")), "customer_name": tidy("customer_name"), "product": tidy("product")}
+    rows = df.withColumns(texts | {"unit_price": F.when(~F.isnan(price), price)})
+
+    spelled = F.inline(F.array(*(F.struct(F.lit(c).alias("field"), F.col(c).alias("text")) for c in ("customer_code", "customer_name"))))
+    counted = rows.select("customer_id", spelled).where("text is not null").groupBy("customer_id", "field", "text").count()
+    usual = lambda c: F.max(F.when(F.col("field") == c, F.struct("count", "text")))["text"].alias(c)
+    chosen = counted.groupBy("customer_id").agg(usual("customer_code"), usual("customer_name"))
+    named = rows.drop("customer_code", "customer_name").join(chosen, "customer_id", "left")
+    return named.groupBy(*CONTENT_COLUMNS).agg(F.min("row_id").alias("row_id")).select(df.columns)

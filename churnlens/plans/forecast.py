@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as _dt
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +49,43 @@ def forecast(rows: DataFrame, as_of: _dt.date, horizon_days: int, rules: Rules =
 def churn_forecast(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF, horizon_days: int = 90, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Which customers with a running contract will probably have none ``horizon_days`` after ``as_of``."""
     return forecast(contracts(spark, tables_dir), as_of, horizon_days, rules)
+
+
+def backtest(rows: DataFrame, days: list[_dt.date], horizon_days: int, parallelism: int = 4, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per day of ``days``: how the forecast of that day compares with what came about.
+
+    ``customers`` got a probability, ``lost`` of them held no running contract
+    ``horizon_days`` later, by the rows loaded until then. ``parallelism`` models
+    are trained at a time. Days from whose past no model can be learned have no
+    customers.
+    """
+
+    def outcome(day: _dt.date) -> DataFrame | None:
+        try:
+            expected = forecast(rows, day, horizon_days, rules).where("probability is not null")
+        except model.ChurnModelError:
+            return None
+        kept = live_customers(rows, day + _dt.timedelta(days=horizon_days), rules).select("customer_id", F.lit(0).alias("lost"))
+        both = expected.join(kept, "customer_id", "left")
+        return cut_lineage(both.select(F.lit(day).alias("as_of"), "probability", F.coalesce("lost", F.lit(1)).alias("lost")))
+
+    spark = rows.sparkSession
+    with ThreadPool(parallelism) as pool:
+        known = [df for df in pool.map(inheritable_thread_target(spark)(outcome), days) if df is not None]
+    empty = spark.createDataFrame([], "as_of date, probability double, lost int")
+    outcomes = reduce(DataFrame.unionAll, known, empty)
+    means = outcomes.groupBy("as_of").agg(F.count("*").alias("customers"), F.sum("lost").alias("lost"), F.avg("probability").alias("mean_probability"))
+    ranked = model.grouped_auc(outcomes, "as_of", label="lost").select("as_of", "auc")
+    every = spark.createDataFrame([(d,) for d in days], "as_of date")
+    found = every.join(means, "as_of", "left").join(ranked, "as_of", "left")
+    return found.select("as_of", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("customers", "lost")), "mean_probability", "auc")
+
+
+def churn_forecast_backtest(
+    spark: SparkSession, tables_dir: str, first_month: str = "2025-10", last_month: str = "2026-09", horizon_days: int = 90, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """How well the forecast made at each month end would have foretold the customers then lost."""
+    (y0, m0), (y1, m1) = (map(int, month.split("-")) for month in (first_month, last_month))
+    months = (divmod(n, 12) for n in range(y0 * 12 + m0 - 1, y1 * 12 + m1))
+    days = [_dt.date(y, m + 1, calendar.monthrange(y, m + 1)[1]) for y, m in months]
+    return backtest(contracts(spark, tables_dir), days, horizon_days, rules=rules)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import quality
 from churnlens.plans.common import contracts
+from churnlens.session import output_path
+from churnlens.sources.versions import publish
 
 
 def repeated_contract_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,3 +55,29 @@ c AS (
 SELECT "check", CAST(rows AS BIGINT) AS rows FROM c
 UNPIVOT (rows FOR "check" IN (missing_customer_id, missing_start, missing_end, end_before_start, open_ended,
                               missing_price, zero_price, missing_product, repeated_content))"""
+
+
+def contract_table_cleaning(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the contracts that figures can rely on, and those set aside with their reasons.
+
+    Writes the tables ``contracts`` and ``set_aside`` as one version below
+    ``target`` and returns the first.
+    """
+    checked = quality.with_faults(contracts(spark, tables_dir))
+    usable = checked.where("size(reasons) = 0").drop("reasons")
+    tables = {"contracts": quality.settled_contracts(usable), "set_aside": checked.where("size(reasons) > 0")}
+    return publish(spark, target or output_path(spark, "contracts_clean", tables_dir), tables)["contracts"]
+
+
+CONTRACT_TABLE_CLEANING_SQL = f"""WITH t AS (
+  SELECT row_id, customer_id, upper(nullif(trim(customer_code, ' '), '')) AS code, nullif(trim(customer_name, ' '), '') AS name,
+         nullif(trim(product, ' '), '') AS product, CASE WHEN NOT isnan(unit_price) THEN unit_price END AS unit_price, devices, start_ts, end_ts, loaded_at
+  FROM subscriptions WHERE customer_id IS NOT NULL AND start_ts <= end_ts),
+n AS (
+  SELECT customer_id, name AS customer_name FROM t WHERE name IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, name DESC) = 1),
+k AS (
+  SELECT customer_id, code AS customer_code FROM t WHERE code IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, code DESC) = 1)
+SELECT min(row_id) AS row_id, {_ALIKE}
+FROM t LEFT JOIN n USING (customer_id) LEFT JOIN k USING (customer_id) GROUP BY {_ALIKE}"""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import periods
-from churnlens.plans.common import contracts
+from churnlens.operators import earnings, periods
+from churnlens.plans.common import DEFAULT_AS_OF, LIFECYCLE_CTES, contracts
 
 
 def _month(text: str) -> int:
@@ -110,3 +112,47 @@ q AS (
 SELECT product, any_value(n) AS renewals, max(v) FILTER (WHERE p = 0.25) AS q1, max(v) FILTER (WHERE p = 0.5) AS median,
        max(v) FILTER (WHERE p = 0.75) AS q3, max(v) FILTER (WHERE p = 0.9) AS p90, max(v) FILTER (WHERE p = 0.95) AS p95
 FROM q GROUP BY product"""
+
+
+def product_lifetime_curve(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of customers who keep a product for longer than so many days, counting those who still have it."""
+    return periods.lifetime_curve(contracts(spark, tables_dir), as_of)
+
+
+PRODUCT_LIFETIME_CURVE_SQL = """WITH s AS (
+  SELECT customer_id, trim(product, ' ') AS product, CAST(start_ts AS DATE) AS lo, CAST(end_ts AS DATE) AS hi FROM subscriptions
+  WHERE customer_id IS NOT NULL AND product IS NOT NULL AND CAST(start_ts AS DATE) <= CAST(end_ts AS DATE)),
+r AS (SELECT *, max(hi) OVER (PARTITION BY customer_id, product ORDER BY lo, hi ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM s),
+g AS (SELECT *, sum(CASE WHEN reached IS NULL OR datediff('day', reached, lo) > 1 THEN 1 ELSE 0 END)
+               OVER (PARTITION BY customer_id, product ORDER BY lo, hi ROWS UNBOUNDED PRECEDING) AS run FROM r),
+p AS (SELECT product, min(lo) AS lo, max(hi) AS hi FROM g GROUP BY customer_id, product, run HAVING min(lo) <= DATE '$as_of'),
+l AS (SELECT product, datediff('day', lo, least(hi, DATE '$as_of')) + 1 AS days, hi < DATE '$as_of' AS ended FROM p),
+c AS (SELECT d.product, d.days, (SELECT count(*) FROM l WHERE l.product = d.product AND l.days >= d.days) AS at_risk,
+             (SELECT count(*) FROM l WHERE l.product = d.product AND l.days = d.days AND l.ended) AS ended
+      FROM (SELECT DISTINCT product, days FROM l WHERE ended) d)
+SELECT product, days, at_risk, ended,
+       product(1 - ended::DOUBLE / at_risk) OVER (PARTITION BY product ORDER BY days ROWS UNBOUNDED PRECEDING) AS survival
+FROM c"""
+
+
+def earned_revenue(spark: SparkSession, tables_dir: str, first_month: str = "2019-01", last_month: str = "2026-12") -> DataFrame:
+    """What each month booked, earned and still owes as service, with contract values spread over their days."""
+    found = earnings.earned_by_month(contracts(spark, tables_dir), _month(first_month), _month(last_month))
+    return found.select(periods.last_day_of(F.col("month")).alias("month_end"), "booked", "earned", "deferred")
+
+
+EARNED_REVENUE_SQL = f"""WITH {LIFECYCLE_CTES},
+c AS (
+  SELECT contract_value AS v, year(end_ts) = 9999 AS open, CAST(start_ts AS DATE) AS a, greatest(CAST(start_ts AS DATE), CAST(end_ts AS DATE)) AS b
+  FROM lc WHERE contract_value IS NOT NULL),
+m AS (
+  SELECT CAST(d AS DATE) AS first, last_day(d) AS last FROM (
+    SELECT unnest(generate_series(DATE '$first_month-01', DATE '$last_month-01', INTERVAL 1 MONTH)) AS d)),
+p AS (
+  SELECT m.last, c.open, c.v, c.a >= m.first AS started,
+         greatest(datediff('day', greatest(c.a, m.first), least(c.b, m.last)) + 1, 0) * c.v / (datediff('day', c.a, c.b) + 1) AS earned,
+         greatest(datediff('day', m.last, c.b), 0) * c.v / (datediff('day', c.a, c.b) + 1) AS later
+  FROM m JOIN c ON c.a <= m.last)
+SELECT m.last AS month_end, coalesce(sum(CASE WHEN open THEN earned WHEN started THEN v END), 0)::DOUBLE AS booked,
+       coalesce(sum(earned), 0)::DOUBLE AS earned, coalesce(sum(CASE WHEN NOT open THEN later END), 0)::DOUBLE AS deferred
+FROM m LEFT JOIN p USING (last) GROUP BY m.last"""

@@ -50,6 +50,17 @@ def test_forecast_learns_only_from_the_past(spark, odd_dir):
         forecast.forecast(rows.where("false"), AS_OF, 90)
 
 
+def test_backtest_compares_each_forecast_with_the_outcome(spark, odd_dir):
+    rows = read_subscriptions(spark, odd_dir)
+    got = {r["as_of"]: r for r in forecast.backtest(rows, [dt.date(1990, 1, 31), AS_OF], 90).collect()}
+    assert tuple(got[dt.date(1990, 1, 31)])[1:] == (0, 0, None, None)
+    given = {r["customer_id"]: r["probability"] for r in forecast.forecast(rows, AS_OF, 90).collect() if r["probability"] is not None}
+    kept = {r["customer_id"] for r in forecast.live_customers(rows, AS_OF + dt.timedelta(days=90)).collect()}
+    lost, stayed = [p for c, p in given.items() if c not in kept], [p for c, p in given.items() if c in kept]
+    pairs = [(a > b) + (a == b) / 2 for a in lost for b in stayed]
+    assert tuple(got[AS_OF])[1:] == (len(given), len(lost), pytest.approx(np.mean(list(given.values()))), pytest.approx(np.mean(pairs), abs=1e-3))
+
+
 def test_dashboards_are_published_together(spark, small_dir, tmp_path, monkeypatch):
     target = str(tmp_path / "dashboards")
     for _ in range(2):

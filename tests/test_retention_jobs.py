@@ -6,11 +6,13 @@ import datetime as dt
 
 import pytest
 
-from churnlens.operators import deliveries, periods
+from churnlens.operators import deliveries, earnings, periods
+from churnlens.plans import quality
 from churnlens.plans import retention as jobs
 from churnlens.plans import uploads
-from churnlens.plans.common import render_sql
+from churnlens.plans.common import DEFAULT_AS_OF, render_sql
 from churnlens.sources.tables import SUBSCRIPTIONS_SCHEMA, UPLOADS_SCHEMA
+from churnlens.sources.versions import published
 from sqlcheck import assert_same
 
 CASES = [
@@ -19,6 +21,10 @@ CASES = [
     (jobs.recurring_revenue_bridge, jobs.RECURRING_REVENUE_BRIDGE_SQL),
     (jobs.renewal_gap_distribution, jobs.RENEWAL_GAP_DISTRIBUTION_SQL),
     (uploads.redelivery_changes, uploads.REDELIVERY_CHANGES_SQL),
+    (jobs.product_lifetime_curve, jobs.PRODUCT_LIFETIME_CURVE_SQL),
+    (jobs.earned_revenue, jobs.EARNED_REVENUE_SQL),
+    (quality.contract_table_cleaning, quality.CONTRACT_TABLE_CLEANING_SQL),
+    (uploads.contract_table_history, uploads.CONTRACT_TABLE_HISTORY_SQL),
 ]
 
 
@@ -26,7 +32,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
-    assert assert_same(job(spark, tables_dir), tables_dir, render_sql(sql, first_month="2019-01", last_month="2026-12")) > 0
+    assert assert_same(job(spark, tables_dir), tables_dir, render_sql(sql, first_month="2019-01", last_month="2026-12", as_of=DEFAULT_AS_OF), digits=4) > 0
 
 
 def _contracts(spark, rows):
@@ -94,3 +100,56 @@ def test_resent_lines_are_compared_once_typed(spark):
         (at(2), 2, "fecha_inicio", "changed", "2024-01-02", "pendiente"), (at(2), 2, "precio_unitario", "changed", "10", "11"),
         (at(2), 3, "line", "removed", None, None), (at(2), 4, "line", "added", None, None), (at(3), 3, "line", "added", None, None),
     ]
+
+
+def test_customers_who_stay_count_in_the_lifetime_curve(spark):
+    rows = _contracts(spark, [
+        (1, 1.0, "2024-01-01", "2024-01-10"), (1, 1.0, "2024-01-05", "2024-01-20"),  # 20 days, over
+        (2, 1.0, "2024-01-01", "2024-01-10"), (2, 1.0, "2024-01-01", "2024-01-10"),  # 10 days, over
+        (3, 1.0, "2024-01-17", "2025-01-01"),  # 15 days so far
+        (4, 1.0, "2024-01-22", "2024-01-31"), (5, 1.0, "2024-02-01", "2024-02-02"),  # 10 days so far; not yet begun
+    ])
+    got = [tuple(r)[1:] for r in periods.lifetime_curve(rows, dt.date(2024, 1, 31)).orderBy("days").collect()]
+    assert got == [(10, 4, 1, 0.75), (20, 1, 1, 0.0)]
+
+
+def test_value_is_earned_day_by_day(spark):
+    rows = _contracts(spark, [
+        (1, 31.0, "2024-01-31T22:00", "2024-03-01T01:00"),  # one month's price over 31 days: 1 + 29 + 1
+        (None, 7.0, "2024-02-10", "2024-01-01"), (2, None, "2024-01-01", "2024-01-31"), (2, 5.0, "2024-01-01", None),
+    ])
+    month = lambda m: 2024 * 12 + m - 1
+    got = {r["month"] - month(0): (r["booked"], r["earned"], r["deferred"]) for r in earnings.earned_by_month(rows, month(1), month(4)).collect()}
+    assert {m: pytest.approx(v) for m, v in got.items()} == {1: (31, 1, 30), 2: (7, 36, 1), 3: (0, 1, 0), 4: (0, 0, 0)}
+    later = {r["month"] - month(0): r["deferred"] for r in earnings.earned_by_month(rows, month(2), month(2)).collect()}
+    assert later == {2: pytest.approx(1)}
+
+
+def test_cleaning_accounts_for_every_row_and_settles(spark, odd_dir, tmp_path):
+    target = str(tmp_path / "clean")
+    clean = quality.contract_table_cleaning(spark, odd_dir, target)
+    aside = published(spark, target, "set_aside")
+    assert {x for r in aside.select("reasons").distinct().collect() for x in r["reasons"]} <= set(quality.quality.UNUSABLE)
+    again = quality.quality.settled_contracts(clean)
+    assert sorted(map(str, again.collect())) == sorted(map(str, clean.collect()))
+    usual = clean.groupBy("customer_id").agg({"customer_name": "count"}).count()
+    assert clean.select("customer_id", "customer_name", "customer_code").distinct().count() == usual
+
+
+def test_the_most_frequent_spelling_wins(spark):
+    day = dt.datetime(2024, 1, 1)
+    row = lambda i, code, name, price=1.0: (i, 1, code, name, " P ", price, 1, day, day, day)
+    rows = [row(5, "a1", "ANA"), row(4, " A1 ", "Ana "), row(3, "b2", " "), row(9, None, None, float("nan"))]
+    got = sorted(map(tuple, quality.quality.settled_contracts(spark.createDataFrame(rows, SUBSCRIPTIONS_SCHEMA)).collect()))
+    assert got == [(3, 1, "A1", "Ana", "P", 1.0, 1, day, day, day), (9, 1, "A1", "Ana", "P", None, 1, day, day, day)]
+
+
+def test_history_shows_the_table_of_any_time(spark, odd_dir):
+    history = uploads.contract_table_history(spark, odd_dir)
+    typed = uploads.typed_upload_lines(spark, odd_dir)
+    columns = history.columns[:-2]
+    times = [r[0] for r in typed.select("received_at").distinct().orderBy("received_at").collect()]
+    for at in times[:: max(1, len(times) // 4)]:
+        then = uploads.latest_deliveries(typed.where(typed.received_at <= at)).select(columns).distinct()
+        valid = history.where((history.valid_from <= at) & (history.valid_to.isNull() | (history.valid_to > at))).select(columns)
+        assert sorted(map(str, valid.collect())) == sorted(map(str, then.collect()))

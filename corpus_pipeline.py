@@ -23,19 +23,27 @@ def ids_repeat(docs: DataFrame) -> bool:
     return not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
 
 
+def given_id(columns: list[str]) -> str:
+    """A column name for original ids that none of ``columns`` has."""
+    name, taken = "given_id", {c.lower() for c in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_text_ids(docs: DataFrame, repeat: bool) -> DataFrame:
-    """``docs`` with a ``doc_id`` on every row that no different text shares; ``given_id`` has the original.
+    """``docs`` with a ``doc_id`` on every row that no different text shares; the column ``given_id`` names has the original.
 
     Missing ids become a hash of the text. If ids ``repeat``, all become a hash
     of id and text, so only rows equal in both share one.
     """
     own = F.xxhash64("doc_id", "text") if repeat else F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    return docs.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", own)
+    return docs.withColumn(given_id(docs.columns), F.col("doc_id")).withColumn("doc_id", own)
 
 
 def with_given_ids(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The rows of ``with_text_ids`` with their original ``doc_id``."""
-    return docs.withColumn("doc_id", F.col("given_id")).select(columns)
+    return docs.withColumn("doc_id", F.col(given_id(columns))).select(columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +61,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     named = with_text_ids(docs.where("doc_id is not null"), repeat)
     groups = jaccard.near_duplicates(named, size=5, percent=80).select("doc_id", "component_id")
     if repeat:
-        groups = groups.join(named.select("doc_id", "given_id").distinct(), "doc_id")
+        originals = named.select("doc_id", F.col(given_id(docs.columns)).alias("given_id"))
+        groups = groups.join(originals.distinct(), "doc_id")
         first = groups.groupBy("component_id").agg(F.min(F.struct("given_id", "doc_id")).alias("first")).select("first.doc_id")
         named = named.dropDuplicates(["doc_id"])
     else:

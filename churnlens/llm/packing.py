@@ -4,15 +4,17 @@ Lengths are integers up to the sequence length, so the corpus is described by
 a histogram of bounded size, whatever the number of documents. The fractional
 configuration program over that histogram (how often to use each combination
 of lengths that fits one sequence) is solved with multiplicative weights: each
-round prices the lengths, and a knapsack dynamic program finds the combination
-worth most at those prices. The fractional solution is rounded down, the rest
-is packed best-fit decreasing, and the plan is then applied to the pieces in
-one distributed pass: a piece's rank among the pieces of its length decides
-its sequence and its place there.
+round prices the lengths, and a knapsack dynamic program finds the combinations
+worth most at those prices. The solution is rounded and what it leaves is solved
+again; the last few pieces, which no full combination fits, are packed
+best-fit decreasing. The plan is then applied to the pieces in one distributed
+pass: a piece's rank among the pieces of its length decides its sequence and
+its place there.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -117,65 +119,85 @@ class Plan:
         return self.first_sequence[run] + nth // each, self.offset[run] + nth % each * length
 
 
-def best_combination(values: np.ndarray, lengths: np.ndarray, capacity: int) -> dict[int, int]:
-    """The multiset of lengths within ``capacity`` with the largest total value, by dynamic programming."""
-    worth = np.zeros(capacity + 1)
-    worth[lengths] = values
-    best, choice = np.zeros(capacity + 1), np.zeros(capacity + 1, int)
-    for room in range(1, capacity + 1):
+def best_fillings(worth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Knapsack by dynamic programming: for every room the largest total worth, and a length to start with.
+
+    ``worth`` holds the price of each length, 0 for those that don't occur.
+    """
+    best, choice = np.zeros(len(worth)), np.zeros(len(worth), int)
+    for room in range(1, len(worth)):
         total = worth[: room + 1] + best[room::-1]
         choice[room] = pick = int(total.argmax())
         best[room] = total[pick]
-    used: dict[int, int] = {}
-    room = capacity
-    while room and choice[room]:
-        pick = int(choice[room])
-        if worth[pick]:  # any other choice is room that stays empty
-            used[pick] = used.get(pick, 0) + 1
-        room -= pick
-    return used
+    return best, choice
 
 
-def fractional_cover(counts: dict[int, int], capacity: int, rounds: int) -> list[tuple[dict[int, int], float]]:
+def priced_combinations(lengths: np.ndarray, price: np.ndarray, capacity: int, least: float = 0.999) -> Iterator[dict[int, int]]:
+    """For every length the combination worth most that holds it, if that reaches ``least`` of the best of all."""
+    worth = np.zeros(capacity + 1)
+    worth[lengths] = price
+    best, choice = best_fillings(worth)
+    total = price + best[capacity - lengths]
+    known, picks = set(lengths.tolist()), choice.tolist()
+    for n in lengths[total >= least * total.max()].tolist():
+        used, room = {n: 1}, capacity - n
+        while room and (pick := picks[room]):
+            if pick in known:  # any other choice is room that stays empty
+                used[pick] = used.get(pick, 0) + 1
+            room -= pick
+        yield used
+
+
+def fractional_cover(left: dict[int, int], capacity: int, rounds: int, rate: float = 0.02) -> dict[tuple, float]:
     """Combinations and how often to use each, covering the histogram approximately at least cost.
 
-    Every round multiplies the price of a length down by how much of its
-    demand the chosen combination serves, so lengths still short become dear.
+    A length's price starts as its share of a sequence, at which only full
+    sequences are worth 1. Every round multiplies it down by how much of the
+    demand the combinations chosen so far serve, so lengths still short become dear.
     """
-    lengths = np.array(sorted(counts))
-    demand = np.array([counts[n] for n in lengths], float)
-    index = {int(n): i for i, n in enumerate(lengths)}
-    log_price, served = np.zeros(len(lengths)), np.zeros(len(lengths))
-    used: dict[tuple, float] = {}
+    lengths = np.array(sorted(left))
+    served, use = dict.fromkeys(left, 0.0), {}
     for _ in range(rounds):
-        price = np.exp(log_price - log_price.max()) / demand
-        combination = best_combination(price, lengths, capacity)
-        at = np.array([index[n] for n in combination])
-        many = np.array(list(combination.values()), float)
-        step = float((demand[at] / many).min()) / 8
-        served[at] += step * many
-        log_price[at] -= step * many / demand[at]
-        key = tuple(sorted(combination.items()))
-        used[key] = used.get(key, 0) + step
-        if (served >= demand).all():
+        share = np.array([served[n] / left[n] for n in lengths.tolist()])
+        for combination in priced_combinations(lengths, lengths / capacity * np.exp(-rate * share), capacity):
+            step = min(left[n] / k for n, k in combination.items()) / rounds
+            for n, k in combination.items():
+                served[n] += step * k
+            key = tuple(combination.items())
+            use[key] = use.get(key, 0.0) + step
+    return use
+
+
+def configured(left: dict[int, int], capacity: int, rounds: int = 12) -> tuple[list[tuple[dict[int, int], int]], dict[int, int]]:
+    """Sequences from the configuration program, and the histogram of pieces that no combination of it fits.
+
+    The fractional solution is rounded up as far as the pieces last, fullest
+    combinations only and those with the longest pieces first. What is left is
+    solved again, until rounding yields nothing.
+    """
+    left, bins = dict(left), []
+    while left:
+        use = fractional_cover(left, capacity, rounds)
+        fullest = max(sum(n * k for n, k in key) for key in use)
+        before = len(bins)
+        for key, times in sorted(use.items(), key=lambda x: (-max(x[0])[0], -x[1])):
+            times = min(math.ceil(times), *(left.get(n, 0) // k for n, k in key))
+            if times and sum(n * k for n, k in key) == fullest:
+                bins.append((dict(key), times))
+                for n, k in key:
+                    left[n] -= times * k
+        left = {n: c for n, c in left.items() if c}
+        if len(bins) == before:
             break
-    return [(dict(k), v) for k, v in used.items()]
+    return bins, left
 
 
-def plan_packing(counts: dict[int, int], capacity: int = 2048, rounds: int = 400) -> Plan:
-    """Lay out all pieces of a length histogram: rounded combinations first, then best-fit decreasing for the rest."""
+def plan_packing(counts: dict[int, int], capacity: int = 2048) -> Plan:
+    """Lay out all pieces of a length histogram: by the configuration program, then best-fit decreasing for the few it leaves."""
     left = {int(n): int(c) for n, c in counts.items() if c}
-    bins: list[tuple[dict[int, int], int]] = []
-    if left.get(capacity):
-        bins.append(({capacity: 1}, left.pop(capacity)))
-    if left:
-        for combination, times in sorted(fractional_cover(left, capacity, rounds), key=lambda x: -x[1]):
-            times = min([int(times), *(left.get(n, 0) // k for n, k in combination.items())])
-            if times > 0:
-                bins.append((combination, times))
-                for n, k in combination.items():
-                    left[n] -= times * k
-    bins += best_fit({n: c for n, c in left.items() if c}, capacity)
+    bins = [({capacity: 1}, left.pop(capacity))] if capacity in left else []
+    configurations, left = configured(left, capacity)
+    bins += configurations + best_fit(left, capacity)
     runs, taken, sequence = [], dict.fromkeys(counts, 0), 0
     for combination, times in bins:
         offset = 0

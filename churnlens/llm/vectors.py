@@ -48,13 +48,16 @@ def nearest_e8(x: np.ndarray) -> np.ndarray:
 
 
 def cells(vectors: np.ndarray) -> np.ndarray:
-    """Cell numbers of normalised vectors: for each table the vector's own cell, then its neighbours."""
+    """Cell numbers of normalised vectors: for each table the vector's own cell, then its neighbours.
+
+    Vectors of different lengths never share a cell number.
+    """
     out = []
     for t in range(TABLES):
         projected = vectors @ np.random.default_rng([t, vectors.shape[1]]).normal(0, SCALE, (vectors.shape[1], 8))
         for push in [np.zeros(8), *(PUSH * np.eye(8)), *(-PUSH * np.eye(8))]:
             point = (2 * nearest_e8(projected + push)).astype(np.int64).view(np.uint64)
-            code = np.full(len(vectors), t + 1, np.uint64)
+            code = np.full(len(vectors), vectors.shape[1] * TABLES + t + 1, np.uint64)
             for k in range(8):
                 code = mix(code + point[:, k])
             out.append(code.view(np.int64))
@@ -83,7 +86,9 @@ def _filed(vectors: DataFrame) -> DataFrame:
 
 
 def normalised(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1; the largest component is divided out first, so that no square leaves the range of doubles."""
     vectors = vectors.astype(float)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1)[:, None]
 
 

@@ -53,3 +53,12 @@ def test_later_stages_tell_texts_apart_without_ids(spark, passages, tables, toke
     assert sum(b in text for _, text in cut) == 1 and {(LARGE, d), (LARGE, e)} < set(cut)
     packed = corpus_pipeline.pack_sequences(spark, clean, tables).collect()
     assert {r["doc_id"] for r in packed} == {None, LARGE, 7}
+
+
+def test_stages_keep_a_column_named_like_their_own(spark, passages, tables):
+    a, b, *_ = passages
+    rows = spark.createDataFrame([(1, a, "k1"), (1, b, "k2"), (2, a, "k3")], "doc_id long, text string, given_id string")
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.cut_repeated_passages, corpus_pipeline.drop_benchmark_leaks):
+        got = stage(spark, rows, tables)
+        assert got.columns == rows.columns
+        assert {(1, "k1"), (1, "k2")} <= {(r["doc_id"], r["given_id"]) for r in got.collect()}

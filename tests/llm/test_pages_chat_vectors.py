@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import numpy as np
+import pytest
 
 from churnlens.llm import chat, pages, revisits, vectors
 
@@ -88,6 +89,26 @@ def test_lattice_points_are_nearest():
             assert np.all(((x - found) ** 2).sum(1) <= ((x - other) ** 2).sum(1) + 1e-9)
 
 
+@pytest.mark.parametrize("source,blocks", [
+    ('<span class="w"><article><p><span>a</span> b</p><p>c</p></article></span>', ["a b", "c"]),
+    ('<article><p>a<b>b</p><p>c</b> d</p></article>', ["ab", "c d"]),
+    ('<article><p>text</p><div class="comment-list">x</div><div id="share-buttons">x</div><p class="ad-slot">x</p></article>', ["text"]),
+    ('<article><p class="related-work">text</p><p class="ad-hoc">more</p></article>', ["text", "more"]),
+    ('<main><h1>title</h1><article>the long text of the page</article><article><a href="/b">read this</a></article></main>', ["title", "the long text of the page"]),
+    ('<article><p>a</p><p class="x>b</p></article>', ["a", "b"]),
+])
+def test_articles_survive_the_markup_around_them(source, blocks):
+    assert pages.page_blocks(source) == (blocks, True)
+
+
+def test_vectors_of_several_lengths_and_any_size(spark):
+    small, large = [3.0, 4.0, 5.0], [3e200, 4e200, 5e200]
+    data = [small, large, [*small, 0.0], [1e-200, 0.0, 0.0, 0.0], [2e-300, 0.0, 0.0, 0.0], [3.0, 4.0]]
+    rows = spark.createDataFrame(list(enumerate(data)), "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.near_duplicate_vectors(rows).collect()}
+    assert got == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
 def test_vector_groups_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))

@@ -110,3 +110,29 @@ def test_packing_keeps_every_token_once(make_docs, word_tokenizer):
         assert at <= 64
     assert len(places) <= -(-sum(r["length"] for r in rows) // 64) * 1.1 + 1
     assert packing.pack(make_docs([]), word_tokenizer, 64).count() == 0
+
+
+def _fewest(pieces: tuple[int, ...], rooms: tuple[int, ...], capacity: int) -> int:
+    """Fewest sequences for the pieces, by trying every place."""
+    if not pieces:
+        return len(rooms)
+    first, rest = pieces[0], pieces[1:]
+    tried = {_fewest(rest, (*rooms[:i], r - first, *rooms[i + 1 :]), capacity) for i, r in enumerate(rooms) if r >= first}
+    return min(tried | {_fewest(rest, (*rooms, capacity - first), capacity)})
+
+
+def test_packing_program_fills_sequences():
+    rng = np.random.default_rng(5)
+    for _ in range(20):
+        pieces = np.sort(rng.integers(1, 13, 7))[::-1].tolist()
+        plan = packing.plan_packing({n: pieces.count(n) for n in pieces}, 12)
+        assert _fewest(tuple(pieces), (), 12) <= plan.sequences <= _fewest(tuple(pieces), (), 12) + 1
+        filled = np.zeros(plan.sequences, int)
+        for n in set(pieces):
+            np.add.at(filled, plan.place(np.full(pieces.count(n), n), np.arange(pieces.count(n)))[0], n)
+        assert filled.max() <= 12 and filled.sum() == sum(pieces)
+    lengths, counts = np.unique(rng.integers(1, 256, 5000), return_counts=True)
+    found, left = packing.configured(dict(zip(lengths.tolist(), counts.tolist())), 256)
+    rest = packing.best_fit(left, 256)
+    assert sum(times for _, times in rest) < 0.05 * sum(times for _, times in found)
+    assert sum(times for _, times in found + rest) <= -(-int(lengths @ counts) // 256) + 2

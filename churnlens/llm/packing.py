@@ -172,15 +172,21 @@ def configured(left: dict[int, int], capacity: int, rounds: int = 12) -> tuple[l
     """Sequences from the configuration program, and the histogram of pieces that no combination of it fits.
 
     The fractional solution is rounded up as far as the pieces last, fullest
-    combinations only and those with the longest pieces first. What is left is
+    combinations only, and just those that hold one of the longest pieces, which
+    make up 30% of the tokens: short pieces are saved for them. What is left is
     solved again, until rounding yields nothing.
     """
     left, bins = dict(left), []
     while left:
         use = fractional_cover(left, capacity, rounds)
         fullest = max(sum(n * k for n, k in key) for key in use)
+        longest = sorted(left, reverse=True)
+        tokens = np.cumsum([n * left[n] for n in longest])
+        least = longest[int(np.searchsorted(tokens, 0.3 * tokens[-1]))]
         before = len(bins)
         for key, times in sorted(use.items(), key=lambda x: (-max(x[0])[0], -x[1])):
+            if max(key)[0] < least and len(bins) > before:
+                break
             times = min(math.ceil(times), *(left.get(n, 0) // k for n, k in key))
             if times and sum(n * k for n, k in key) == fullest:
                 bins.append((dict(key), times))

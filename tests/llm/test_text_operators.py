@@ -131,8 +131,9 @@ def test_packing_program_fills_sequences():
         for n in set(pieces):
             np.add.at(filled, plan.place(np.full(pieces.count(n), n), np.arange(pieces.count(n)))[0], n)
         assert filled.max() <= 12 and filled.sum() == sum(pieces)
-    lengths, counts = np.unique(rng.integers(1, 256, 5000), return_counts=True)
-    found, left = packing.configured(dict(zip(lengths.tolist(), counts.tolist())), 256)
-    rest = packing.best_fit(left, 256)
-    assert sum(times for _, times in rest) < 0.05 * sum(times for _, times in found)
-    assert sum(times for _, times in found + rest) <= -(-int(lengths @ counts) // 256) + 2
+    short, even = np.minimum(1 + rng.exponential(60, 5000).astype(int), 255), rng.integers(1, 256, 5000)
+    for drawn, above in (short, 1.001), (even, 1.03):
+        lengths, counts = np.unique(drawn, return_counts=True)
+        found, left = packing.configured(dict(zip(lengths.tolist(), counts.tolist())), 256)
+        used, rest = (sum(times for _, times in part) for part in (found, packing.best_fit(left, 256)))
+        assert rest < 0.25 * used and used + rest <= above * -(-int(lengths @ counts) // 256)

@@ -163,7 +163,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int, workspac
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where(likely_in(wanted, "doc_id")).join(wanted, "doc_id")
+    likely = docs.select(F.col("doc_id").cast("long"), "text").where(likely_in(wanted, "doc_id"))
+    texts = workspace.write(likely, "texts").join(wanted, "doc_id")  # on its own, so that tasks hold one Python process at a time
     sets = workspace.write(texts.mapInArrow(collect, "doc_id long, shingles array<long>, map binary"), "sets")
 
     def of(*columns: str) -> tuple[DataFrame, DataFrame]:
@@ -171,6 +172,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int, workspac
 
     one, other = of("map", "size(shingles)")
     mapped = pairs.join(one, "a").join(other, "b").select("a", "b", "map_a", "map_b", (F.col("siz_a") + F.col("siz_b")).cast("long").alias("n"))
+    workspace.remove("texts")
     close = workspace.write(mapped.mapInArrow(compare, "a long, b long"), "close")
     one, other = of("shingles")
     out = (

@@ -1,11 +1,12 @@
 """Main text of web pages.
 
-Pages that mark their article (``article`` or ``main``) are read by their marks.
-On all others the host decides: the token streams of its pages are searched for
-long runs that different pages share, with the partial suffix arrays of
-``repeats``. Such runs are the host's boilerplate and go; the runs between them
-are the text. Copies of a page, with equal token streams, count as one page, and
-a run that only one page holds stays, however often it stands there. Menus,
+The token streams of all pages of a host are searched for long runs that
+different pages share, with the partial suffix arrays of ``repeats``. Such runs
+are the host's boilerplate and go; the runs between them are the text. Copies of
+a page, with equal token streams, count as one page, and a run that only one page
+holds stays, however often it stands there. Where a page marks its article
+(``article`` or ``main``), only what stands outside it is searched, and goes:
+articles may share passages, so the article itself stays whole. Menus,
 forms, comments, adverts and other parts that the markup names go in either
 case, unless the article stands inside them.
 """
@@ -87,16 +88,22 @@ def page_blocks(source: str) -> tuple[list[str], bool]:
     stands outside furniture, but one inside holds more text than all that is
     left, the elements around that one are read like any others.
     """
+    blocks, marked = _page_parts(source)
+    return blocks[marked], marked
+
+
+def _page_parts(source: str) -> tuple[tuple[list[str], list[str]], bool]:
+    """The blocks outside and inside the page's article, and whether one is marked."""
     blocks, marked, settled, enclosed = _read_blocks(source, frozenset())
     if enclosed and not settled:
         article = min(enclosed, key=lambda e: (len(e.around), -e.size))
-        if article.size > sum(map(len, blocks)):
+        if article.size > sum(map(len, blocks[marked])):
             blocks, marked, _, _ = _read_blocks(source, frozenset(article.around))
     return blocks, marked
 
 
-def _read_blocks(source: str, wrappers: frozenset[int]) -> tuple[list[str], bool, bool, list[Enclosed]]:
-    """Blocks, whether an article is marked, whether an ``article`` has text, and the articles inside furniture.
+def _read_blocks(source: str, wrappers: frozenset[int]) -> tuple[tuple[list[str], list[str]], bool, bool, list[Enclosed]]:
+    """Blocks outside and inside the article, whether an article is marked, whether an ``article`` has text, and the articles inside furniture.
 
     Elements that start at ``wrappers`` are not furniture. Unclosed elements
     end with the element around them, and the end of an inline element closes no
@@ -173,7 +180,7 @@ def _read_blocks(source: str, wrappers: frozenset[int]) -> tuple[list[str], bool
             sizes[owner] += len(line)
         least = TEASER * max(n for owner, n in sizes.items() if owner)
         blocks[True][:] = [line for owner, line in zip(owners, blocks[True]) if not owner or sizes[owner] >= least]
-    return blocks[marked], marked, settled, enclosed
+    return blocks, marked, settled, enclosed
 
 
 def host(url: str | None) -> str:
@@ -211,35 +218,30 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, loose, streams = [], [], []
+            found, marks, streams = [], [], []
             for url, source in zip(batch.column("url"), batch.column("html")):
-                blocks, marked = page_blocks(source.as_py() or "")
-                texts.append("\n".join(blocks) if marked or not blocks else None)
-                loose.append(None if marked or not blocks else blocks)
-                streams.append(None if marked or not blocks else _host_tokens(host(url.as_py()), blocks))
-            columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(loose, pa.list_(pa.string())), pa.array(streams, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "blocks", "stream"])
-
-    schema = "page_id long, url string, text string, blocks array<string>, stream string"
-    parsed = workspace.write(pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(parse, schema), "parsed")
-    done = parsed.where("blocks is null").select("page_id", "url", "text")
-    loose = parsed.where("blocks is not null")
-    if not loose.isEmpty():
-        done = done.unionAll(_by_host(loose))
-    return done.withColumn("n_chars", F.length("text").cast("long"))
-
-
-def _by_host(loose: DataFrame) -> DataFrame:
-    loose = loose.withColumn("doc_id", F.xxhash64("stream"))
-    streams = loose.select("doc_id", F.col("stream").alias("text")).dropDuplicates(["doc_id"])
-    found = repeated_stretches(streams, RUN * _TOKEN, across=True)
+                (outside, article), marked = _page_parts(source.as_py() or "")
+                found.append(article if marked else outside)
+                marks.append(marked)
+                streams.append(_host_tokens(host(url.as_py()), outside))
+            columns = [batch.column("page_id"), batch.column("url"), pa.array(found, pa.list_(pa.string())), pa.array(marks), pa.array(streams, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "blocks", "marked", "stream"])
+
+    schema = "page_id long, url string, blocks array<string>, marked boolean, stream string"
+    parsed = pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(parse, schema)
+    parsed = workspace.write(parsed.withColumn("doc_id", F.xxhash64("stream")), "parsed")
+    streams = parsed.select("doc_id", F.col("stream").alias("text")).dropDuplicates(["doc_id"])
+    shared = repeated_stretches(streams, RUN * _TOKEN, across=True)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for blocks, runs in zip(batch.column("blocks").to_pylist(), batch.column("found").to_pylist()):
-                words = sum(b.count(" ") + 1 for b in blocks)
-                texts.append("\n".join(unique_runs(blocks, covered(words * _TOKEN, runs, RUN * _TOKEN)[::_TOKEN])))
+            for blocks, marked, runs in zip(*(batch.column(c).to_pylist() for c in ("blocks", "marked", "found"))):
+                if runs and not marked:
+                    words = sum(b.count(" ") + 1 for b in blocks)
+                    blocks = unique_runs(blocks, covered(words * _TOKEN, runs, RUN * _TOKEN)[::_TOKEN])
+                texts.append("\n".join(blocks))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return loose.join(found, "doc_id", "left").select("page_id", "url", "blocks", "found").mapInArrow(keep, "page_id long, url string, text string")
+    rows = parsed.join(shared, "doc_id", "left").select("page_id", "url", "blocks", "marked", "found")
+    return rows.mapInArrow(keep, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))

@@ -41,6 +41,15 @@ def test_boilerplate_of_a_host_goes_and_unique_runs_stay(spark):
     assert [r["text"] for r in got] == [own[0], own[1], f"{notice}\n{own[2]}"]
 
 
+def test_pages_with_marks_show_what_their_host_repeats(spark):
+    notice = "all of our pages carry this long line about the rules of the house"
+    passage = "a long passage that two of the articles on this host quote word for word"
+    article = lambda n: f"<body><div>{notice}</div><article><p>{passage}</p><p>article {n}</p></article></body>"
+    rows = [(n, f"http://a.example/{n}", article(n)) for n in (1, 2)] + [(3, "http://a.example/3", f"<div>{notice}</div><div>one page without marks</div>")]
+    got = {r["page_id"]: r["text"] for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: f"{passage}\narticle 1", 2: f"{passage}\narticle 2", 3: "one page without marks"}
+
+
 def test_copies_of_a_page_and_its_own_repeated_lines_stay(spark):
     notice = "all of our pages carry this long line about the rules of the house"
     line = "one row of the table that says the same thing more than once"

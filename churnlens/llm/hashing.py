@@ -18,7 +18,9 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _LETTERS = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 #: Texts are hashed together up to this many bytes; a longer text is hashed alone.
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 17
+#: Rows of a batch that are worked on at a time where each gives many numbers.
+PIECE_ROWS = 1000
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -65,6 +67,13 @@ class RangeHasher:
         return mix((self.sums[size:] - self.sums[:n]) * self.back[:n] + np.uint64(size))
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most ``PIECE_ROWS`` rows, so that a task holds few results at once."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, PIECE_ROWS):
+            yield batch.slice(first, PIECE_ROWS)
+
+
 @dataclass
 class Texts:
     """A run of texts: the rows they come from, their bytes on end, and each text's first byte (one more at the end)."""

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
-from churnlens.llm.hashing import NOT_SPACE, mix, shingles, texts, words
+from churnlens.llm.hashing import NOT_SPACE, mix, pieces, shingles, texts, words
 from churnlens.llm.staging import Workspace, likely_in
 
 CLASS_BITS = 22
@@ -65,9 +65,8 @@ def class_levels(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << CLASS_BITS, np.int64)
         for batch in batches:
-            found = [s for _, s in shingle_sets(batch, size)]
-            if found:
-                total += np.bincount((np.concatenate(found) >> np.uint64(64 - CLASS_BITS)).astype(np.int64), minlength=len(total))
+            for _, found in shingle_sets(batch, size):
+                np.add.at(total, (found >> np.uint64(64 - CLASS_BITS)).astype(np.int64), 1)
         parts = [zlib.compress(total[i * width : (i + 1) * width].tobytes(), 1) for i in range(SLICES)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], ["slice", "counts"])
 
@@ -115,7 +114,7 @@ def parity_map(found: np.ndarray) -> np.ndarray:
 
 def _index(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             numbers, entries = np.zeros((batch.num_rows, len(_NUMBERS) - 1), np.int64), [np.zeros(0, np.int64)] * batch.num_rows
             for row, found in shingle_sets(batch, size):
                 if len(found):
@@ -142,7 +141,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int, workspac
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             found, maps = [], []
             for _, s in shingle_sets(batch, size):
                 bits = 1 << max(8, len(s).bit_length())

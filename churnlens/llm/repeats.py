@@ -31,7 +31,7 @@ ANCHOR = 32
 #: Surroundings of one anchor that a single task sorts; anchors with more are settled by a shuffle of their stretches.
 SORTED_TOGETHER = 20_000
 #: Bytes sorted in one array.
-SORT_BYTES = 1 << 21
+SORT_BYTES = 1 << 19
 _PLACE = (1 << 31) - 1
 _OFFSET = np.uint64(0x9E3779B97F4A7C15)
 _ANCHORS = "doc_id long, first int, last int, anchor int, key long, around long"

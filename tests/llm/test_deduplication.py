@@ -7,9 +7,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from churnlens.llm import jaccard, repeats
+from churnlens.llm import hashing, jaccard, repeats
 from churnlens.llm.components import connected_components
 
 
@@ -130,3 +131,13 @@ def test_cut_texts_keep_other_columns(make_docs):
     assert [r["text"] for r in got] == [passage + "one", "two", None, ""]
     assert {r["found"] for r in got} == {"kept"} and got[0].asDict().keys() == set(docs.columns)
     assert repeats.without_repeats(make_docs([])).count() == 0
+
+
+def test_texts_are_taken_apart_in_small_pieces():
+    """What a task holds must not grow with the batches it is given."""
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2500))], ["row"])
+    found = list(hashing.pieces(iter([batch, batch.slice(0, 0), batch])))
+    assert max(b.num_rows for b in found) <= 1000
+    assert [r for b in found for r in b.column("row").to_pylist()] == [*range(2500)] * 2
+    runs = list(hashing.texts(pa.array(["word " * 400] * 500)))
+    assert max(len(r.data) for r in runs) <= 1 << 17 and sum(map(len, runs)) == 500

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.session import tasks_for
+
 # Contract fields compared when looking for repeated content (all but row_id).
 CONTENT_COLUMNS = (
     "customer_id", "customer_code", "customer_name", "product", "unit_price", "devices",
@@ -77,6 +79,10 @@ UNUSABLE = {
 }
 
 
+# Rows of one customer that get their name together.
+ACCOUNT_PART = 100_000
+
+
 def with_faults(df: DataFrame) -> DataFrame:
     """Add ``reasons``, the names of the checks in ``UNUSABLE`` that a row fails."""
     return df.withColumn("reasons", F.array_compact(F.array(*(F.when(F.expr(test), F.lit(name)) for name, test in UNUSABLE.items()))))
@@ -87,17 +93,24 @@ def settled_contracts(df: DataFrame) -> DataFrame:
 
     A customer's rows all get its most frequent name and its most frequent
     code, the latter in capitals; among equally frequent ones the largest wins.
-    Texts are counted per customer before customers meet, so an account with
-    very many contracts costs no task more than its distinct spellings.
+    As these depend on the customer alone, repeats are found by the other
+    columns, before names are added. An account with very many contracts is
+    counted in parts and gets its name in parts of ``ACCOUNT_PART`` rows, so it
+    costs no task more than others.
     """
     tidy = lambda c: F.nullif(F.trim(c), F.lit(""))
     price = F.col("unit_price")
-    texts = {"customer_code": F.upper(tidy("customer_code")), "customer_name": tidy("customer_name"), "product": tidy("product")}
-    rows = df.withColumns(texts | {"unit_price": F.when(~F.isnan(price), price)})
-
-    spelled = F.inline(F.array(*(F.struct(F.lit(c).alias("field"), F.col(c).alias("text")) for c in ("customer_code", "customer_name"))))
-    counted = rows.select("customer_id", spelled).where("text is not null").groupBy("customer_id", "field", "text").count()
+    spelled = F.inline(F.array(*(F.struct(F.lit(c).alias("field"), text.alias("text")) for c, text in (
+        ("customer_code", F.upper(tidy("customer_code"))), ("customer_name", tidy("customer_name"))))))
+    counted = df.select("customer_id", spelled).where("text is not null").groupBy("customer_id", "field", "text").count()
     usual = lambda c: F.max(F.when(F.col("field") == c, F.struct("count", "text")))["text"].alias(c)
     chosen = counted.groupBy("customer_id").agg(usual("customer_code"), usual("customer_name"))
-    named = rows.drop("customer_code", "customer_name").join(chosen, "customer_id", "left")
-    return named.groupBy(*CONTENT_COLUMNS).agg(F.min("row_id").alias("row_id")).select(df.columns)
+
+    rows = df.withColumns({"product": tidy("product"), "unit_price": F.when(~F.isnan(price), price)})
+    tasks, own = tasks_for(df), [c for c in CONTENT_COLUMNS if c not in ("customer_code", "customer_name")]
+    once = rows.select("row_id", *own).repartition(tasks, *own).groupBy(*own).agg(F.min("row_id").alias("row_id"))
+    parts = F.ceil(F.count("*") / ACCOUNT_PART).alias("parts")
+    large = F.broadcast(df.groupBy("customer_id").agg(parts).where("parts > 1"))  # at most one for every ACCOUNT_PART rows
+    dealt = once.join(large, "customer_id", "left").withColumn("part", F.pmod(F.xxhash64("row_id"), F.coalesce("parts", F.lit(1)))).drop("parts")
+    names = chosen.join(large, "customer_id", "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("parts", F.lit(1)) - 1))).drop("parts")
+    return dealt.repartition(tasks, "customer_id", "part").join(names, ["customer_id", "part"], "left").select(df.columns)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.operators import deliveries, earnings, periods
 from churnlens.plans import quality
@@ -144,6 +146,24 @@ def test_the_most_frequent_spelling_wins(spark):
     assert got == [(3, 1, "A1", "Ana", "P", 1.0, 1, day, day, day), (9, 1, "A1", "Ana", "P", None, 1, day, day, day)]
 
 
+def test_no_task_cleans_a_whole_large_account(spark, monkeypatch):
+    monkeypatch.setattr(quality.quality, "ACCOUNT_PART", 100, raising=False)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    day = dt.datetime(2024, 1, 1)
+    rows = [(i, 1 if i % 5 else i, "a", "Ana" if i % 3 else "Eva", "P", float(i // 2), 1, day, day, day) for i in range(4000)]
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        clean = quality.quality.settled_contracts(spark.createDataFrame(rows, SUBSCRIPTIONS_SCHEMA))
+        found = clean.where("customer_id = 1").select("customer_name", "customer_code", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r[:2] for r in found} == {("Ana", "A")} and len(found) == len({r[5] for r in rows if r[1] == 1})
+    assert max(Counter(r["task"] for r in found).values()) < len(found) / 2
+
+
 def test_history_shows_the_table_of_any_time(spark, odd_dir):
     history = uploads.contract_table_history(spark, odd_dir)
     typed = uploads.typed_upload_lines(spark, odd_dir)

@@ -11,7 +11,7 @@ from churnlens.functions.dates import (
     round_half_even,
     time_of_day,
 )
-from churnlens.functions.numbers import exact_avg, exact_sum
+from churnlens.functions.numbers import exact_avg, exact_parts, exact_sum, exact_total
 from churnlens.functions.text import (
     NULL_TOKENS,
     null_token_to_null,
@@ -27,7 +27,9 @@ __all__ = [
     "days_between",
     "epoch_micros",
     "exact_avg",
+    "exact_parts",
     "exact_sum",
+    "exact_total",
     "floor_div",
     "micros_between",
     "month_end",

@@ -20,18 +20,27 @@ MONEY_DECIMAL = "decimal(38,9)"
 LARGEST_EXACT = 1e15
 
 
-def exact_sum(x: Column) -> Column:
-    """Sum of a double column computed exactly on its 9-decimal values; null when no value.
+def exact_parts(x: Column) -> tuple[Column, Column]:
+    """What of a double column is added exactly, and what as doubles; each null where the other counts.
 
     Larger amounts than any real price (a damaged cell, say) are added as
     doubles, so they count and cannot stop the job.
     """
     usual = F.abs(x) < LARGEST_EXACT
-    exact = F.sum(F.when(usual, x).cast(MONEY_DECIMAL)).cast("double")
-    rest = F.sum(F.when(~usual & ~F.isnan(x), x))
+    return F.when(usual, x).cast(MONEY_DECIMAL), F.when(~usual & ~F.isnan(x), x)
+
+
+def exact_total(exact: Column, rest: Column) -> Column:
+    """The sums of both parts as one double; null when there was no value."""
+    exact = exact.cast("double")
     return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
 
 
+def exact_sum(x: Column) -> Column:
+    """Sum of a double column computed exactly on its 9-decimal values; null when no value."""
+    return exact_total(*map(F.sum, exact_parts(x)))
+
+
 def exact_avg(x: Column) -> Column:
     """Mean of the non-null values: exact sum over count; null when no value."""
     return exact_sum(x) / F.count(x)

@@ -16,9 +16,10 @@ from churnlens.operators import features as feat
 from churnlens.operators import model
 from churnlens.operators.features import FEATURES
 from churnlens.operators.lifecycle import with_lifecycle
+from churnlens.operators.snapshots import live_on_dates
 from churnlens.plans.common import DEFAULT_AS_OF, contracts
 from churnlens.rules import DEFAULT_RULES, Rules
-from churnlens.session import cut_lineage
+from churnlens.session import cut_lineage, scratch_path
 
 
 def live_customers(rows: DataFrame, day: _dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -28,6 +29,13 @@ def live_customers(rows: DataFrame, day: _dt.date, rules: Rules = DEFAULT_RULES)
     return summed.where("live").drop("live")
 
 
+def learned(train: DataFrame) -> DataFrame:
+    """The model of ``lost`` fitted to complete customers, as one row."""
+    stats = model.scaler_statistics(train)
+    intercept, coefficients = model.fit_logistic(model.standardize(train, stats), label="lost")
+    return model.fitted_model_row(model.model_terms(train.sparkSession, intercept, coefficients), stats)
+
+
 def forecast(rows: DataFrame, as_of: _dt.date, horizon_days: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``customer_id``, ``probability`` and ``risk_band`` of every customer live on ``as_of``.
 
@@ -39,10 +47,7 @@ def forecast(rows: DataFrame, as_of: _dt.date, horizon_days: int, rules: Rules =
     then = feat.complete(live_customers(rows, as_of - _dt.timedelta(days=horizon_days), rules))
     still = now.select("customer_id", F.lit(0).alias("lost"))
     train = cut_lineage(then.join(still, "customer_id", "left").withColumn("lost", F.coalesce("lost", F.lit(1))))
-    stats = model.scaler_statistics(train)
-    intercept, coefficients = model.fit_logistic(model.standardize(train, stats), label="lost")
-    fitted = model.fitted_model_row(model.model_terms(rows.sparkSession, intercept, coefficients), stats)
-    scored = model.score(now.select("customer_id", *FEATURES), fitted)
+    scored = model.score(now.select("customer_id", *FEATURES), learned(train))
     return scored.select("customer_id", "probability", model.risk_band_expr(F.col("probability"), rules).alias("risk_band"))
 
 
@@ -55,21 +60,25 @@ def backtest(rows: DataFrame, days: list[_dt.date], horizon_days: int, paralleli
     """One row per day of ``days``: how the forecast of that day compares with what came about.
 
     ``customers`` got a probability, ``lost`` of them held no running contract
-    ``horizon_days`` later, by the rows loaded until then. ``parallelism`` models
-    are trained at a time. Days from whose past no model can be learned have no
-    customers.
+    ``horizon_days`` later, by the rows loaded until then. The contracts are read
+    once for all days, and each day's forecast is that of ``forecast``.
+    ``parallelism`` models are trained at a time. Days from whose past no model can
+    be learned have no customers.
     """
+    spark, horizon = rows.sparkSession, _dt.timedelta(days=horizon_days)
+    seen = live_on_dates(rows, sorted({*days, *(day - horizon for day in days)}), horizon_days, rules)
+    stored = scratch_path(spark, "backtest")
+    seen.write.partitionBy("day").parquet(stored)
+    on = lambda day: spark.read.schema(seen.schema).parquet(stored).where(F.col("day") == F.lit(day)).drop("day")
 
     def outcome(day: _dt.date) -> DataFrame | None:
         try:
-            expected = forecast(rows, day, horizon_days, rules).where("probability is not null")
+            fitted = learned(feat.complete(on(day - horizon)))
         except model.ChurnModelError:
             return None
-        kept = live_customers(rows, day + _dt.timedelta(days=horizon_days), rules).select("customer_id", F.lit(0).alias("lost"))
-        both = expected.join(kept, "customer_id", "left")
-        return cut_lineage(both.select(F.lit(day).alias("as_of"), "probability", F.coalesce("lost", F.lit(1)).alias("lost")))
+        scored = model.score(on(day), fitted).where("probability is not null")
+        return cut_lineage(scored.select(F.lit(day).alias("as_of"), "probability", "lost"))
 
-    spark = rows.sparkSession
     with ThreadPool(parallelism) as pool:
         known = [df for df in pool.map(inheritable_thread_target(spark)(outcome), days) if df is not None]
     empty = spark.createDataFrame([], "as_of date, probability double, lost int")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.features import FEATURES
 from churnlens.operators.model import ChurnModelError
+from churnlens.operators.snapshots import live_on_dates
 from churnlens.plans import contracts, dashboards, forecast, overview, risk
 from churnlens.sources.tables import read_subscriptions
 from churnlens.sources.versions import published
@@ -61,6 +62,30 @@ def test_backtest_compares_each_forecast_with_the_outcome(spark, odd_dir):
     assert tuple(got[AS_OF])[1:] == (len(given), len(lost), pytest.approx(np.mean(list(given.values()))), pytest.approx(np.mean(pairs), abs=1e-3))
 
 
+def test_more_days_do_not_read_the_contracts_more_often(spark, odd_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = read_subscriptions(spark, odd_dir)
+    forecast.backtest(rows.mapInArrow(count, rows.schema), [dt.date(2025, 5, 31), AS_OF], 90).collect()
+    assert seen.value == 2 * rows.count()  # counted once and read once, however many days
+
+
+def test_customers_of_many_dates_are_those_of_each_date(spark, odd_dir):
+    rows = read_subscriptions(spark, odd_dir)
+    days = [dt.date(2019, 2, 28), dt.date(2023, 12, 31), AS_OF - dt.timedelta(days=30), AS_OF]
+    got = live_on_dates(rows, days, 30).collect()
+    assert {r["day"] for r in got} >= set(days[1:])
+    for day in days:
+        later = {r["customer_id"] for r in forecast.live_customers(rows, day + dt.timedelta(days=30)).collect()}
+        expected = [(*r, int(r["customer_id"] not in later)) for r in forecast.live_customers(rows, day).collect()]
+        assert sorted(map(str, (tuple(r)[1:] for r in got if r["day"] == day))) == sorted(map(str, expected))
+
+
 def test_dashboards_are_published_together(spark, small_dir, tmp_path, monkeypatch):
     target = str(tmp_path / "dashboards")
     for _ in range(2):
